@@ -116,15 +116,21 @@ def coverage(
     )
 
 
-def consecutive_periods(days: DataFrame, groups: list[str], day: str = "date") -> DataFrame:
-    """Maximal stretches of consecutive calendar days per group: ``period_start``, ``period_end``
-    and ``n_days``. Input days must be distinct per group."""
+def consecutive_periods(
+    days: DataFrame, groups: list[str], day: str = "date", extra: list[Column] | None = None
+) -> DataFrame:
+    """Maximal stretches of consecutive calendar days per group: ``period_start``, ``period_end``,
+    ``n_days`` and any ``extra`` aggregates. Input days must be distinct per group.
+
+    Days of one stretch share ``day - row_number``; the aggregate reuses the window's partitioning.
+    """
     w = Window.partitionBy(*groups).orderBy(day)
     keyed = days.withColumn("_anchor", F.date_sub(F.col(day), F.row_number().over(w)))
     return keyed.groupBy(*groups, "_anchor").agg(
         F.min(day).alias("period_start"),
         F.max(day).alias("period_end"),
         F.count(F.lit(1)).cast("int").alias("n_days"),
+        *(extra or []),
     ).drop("_anchor")
 
 
