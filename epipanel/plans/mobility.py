@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.cleaning import int_or_default, whole_number
-from epipanel.functions.dates import utc_day, week_start
+from epipanel.functions.dates import week_start
 from epipanel.functions.predicates import at_national_level, at_state_level
 from epipanel.operators.intervals import expand_intervals, merge_overlaps, typed_intervals
 from epipanel.operators.ranking import top_k
@@ -25,7 +25,7 @@ from epipanel.operators.streaks import first_crossing
 from epipanel.plans.cases import CASE_PANEL_SQL
 from epipanel.plans.common import DEFAULT_OPEN_END, load_mobility, load_panel
 from epipanel.schemas import MOBILITY_CATEGORIES, MOBILITY_SUFFIX
-from epipanel.sources.readers import read_case_reports, read_mobility_reports, read_response_measures
+from epipanel.sources.readers import read_mobility_reports, read_response_measures
 
 CATEGORIES = MOBILITY_CATEGORIES
 
@@ -265,23 +265,6 @@ def approx_distinct_areas_per_country(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def approx_reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles and 99th percentile of publication lag (days from the reported day to
-    the UTC day of publication) per continent, over every record; blank continents group as NULL."""
-    raw = read_case_reports(spark, data_dir)
-    lags = raw.select(
-        F.when(F.col("continent") != "", F.col("continent")).alias("continent"),
-        F.datediff(utc_day("reported_at"), F.col("date")).alias("lag"),
-    )
-    q = F.percentile_approx("lag", [0.25, 0.5, 0.75, 0.99], QUANTILE_ACCURACY)
-    stats = lags.groupBy("continent").agg(F.count(F.lit(1)).alias("n_records"), q.alias("_q"))
-    return stats.select(
-        "continent",
-        "n_records",
-        *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])],
-    )
-
-
 # --- mobility against cases and mandates ------------------------------------------------------
 
 CASES_MOBILITY_CORRELATION_SQL = f"""

@@ -6,7 +6,7 @@ import bisect
 
 import pytest
 
-from epipanel.plans import mobility
+from epipanel.plans import audits, mobility
 from tests.conftest import assert_same_rows, run_sql
 
 PAIRS = [
@@ -72,7 +72,7 @@ def test_approx_distinct_areas_within_five_percent(spark, request, sample):
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
 def test_approx_lag_quantiles_within_one_percent(spark, request, sample):
     data_dir = request.getfixturevalue(sample)
-    got = mobility.approx_reporting_lag_quantiles(spark, data_dir).collect()
+    got = audits.approx_reporting_lag_quantiles(spark, data_dir).collect()
     exact = run_sql(
         data_dir,
         """
