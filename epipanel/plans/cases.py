@@ -22,17 +22,18 @@ from epipanel.operators.streaks import first_crossing, with_previous, with_trail
 from epipanel.plans.common import load_panel
 from epipanel.sources.readers import read_case_reports
 
-# The current record per (location, date), NaN measures and blank continents as NULL.
+# The current record per (location, date), NaN measures and blank continents as NULL. NaN is
+# recognised by its text: DuckDB may fold isnan() to false from Parquet column statistics.
 CASE_PANEL_SQL = """
 case_panel AS (
     SELECT iso_code,
            CASE WHEN continent = '' THEN NULL ELSE continent END AS continent,
            location, date,
-           CASE WHEN isnan(total_cases) THEN NULL ELSE total_cases END AS total_cases,
-           CASE WHEN isnan(new_cases) THEN NULL ELSE new_cases END AS new_cases,
-           CASE WHEN isnan(total_deaths) THEN NULL ELSE total_deaths END AS total_deaths,
-           CASE WHEN isnan(new_deaths) THEN NULL ELSE new_deaths END AS new_deaths,
-           CASE WHEN isnan(total_tests) THEN NULL ELSE total_tests END AS total_tests,
+           CASE WHEN CAST(total_cases AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE total_cases END AS total_cases,
+           CASE WHEN CAST(new_cases AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE new_cases END AS new_cases,
+           CASE WHEN CAST(total_deaths AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE total_deaths END AS total_deaths,
+           CASE WHEN CAST(new_deaths AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE new_deaths END AS new_deaths,
+           CASE WHEN CAST(total_tests AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE total_tests END AS total_tests,
            reported_at
     FROM case_reports
     QUALIFY row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) = 1
@@ -151,7 +152,7 @@ def locations_below_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 LOCATIONS_WITHOUT_TESTS_SQL = """
 SELECT location FROM case_reports
 GROUP BY location
-HAVING count(*) FILTER (WHERE total_tests IS NOT NULL AND NOT isnan(total_tests)) = 0
+HAVING count(*) FILTER (WHERE total_tests IS NOT NULL AND CAST(total_tests AS VARCHAR) NOT IN ('nan', '-nan')) = 0
 """
 
 
@@ -173,7 +174,7 @@ def locations_without_tests(spark: SparkSession, data_dir: str, zero_is_missing:
 LOCATIONS_WITHOUT_NONZERO_TESTS_SQL = """
 SELECT location FROM case_reports
 GROUP BY location
-HAVING count(*) FILTER (WHERE total_tests IS NOT NULL AND NOT isnan(total_tests) AND total_tests <> 0) = 0
+HAVING count(*) FILTER (WHERE total_tests IS NOT NULL AND CAST(total_tests AS VARCHAR) NOT IN ('nan', '-nan') AND total_tests <> 0) = 0
 """
 
 

@@ -50,7 +50,7 @@ def long_by_category(df: DataFrame, ids: list[str], fields: dict[str, str]) -> D
 
 # Mobility rows with the area level and the six measures parsed to integers (NULL unless whole-number
 # text), then one row per category.
-_MOBILITY_LONG_SQL = """
+MOBILITY_ROWS_SQL = """
 typed AS (
     SELECT country_region,
            CASE WHEN sub_region_1 = '' THEN NULL ELSE sub_region_1 END AS sub_region_1,
@@ -76,7 +76,7 @@ long AS (
 # --- rankings ---------------------------------------------------------------------------------
 
 TOP_MOBILITY_CHANGE_SQL = f"""
-WITH {_MOBILITY_LONG_SQL},
+WITH {MOBILITY_ROWS_SQL},
 means AS (
     SELECT category, country_region, avg(abs(coalesce(v, 0))) AS mean_abs_change
     FROM long WHERE level = 0 GROUP BY 1, 2
@@ -106,7 +106,7 @@ def top_mobility_change(
 
 
 TOP_MOBILITY_CHANGE_SKIPPING_MISSING_SQL = f"""
-WITH {_MOBILITY_LONG_SQL},
+WITH {MOBILITY_ROWS_SQL},
 means AS (
     SELECT category, country_region, avg(abs(v)) AS mean_abs_change
     FROM long WHERE level = 0 AND v IS NOT NULL GROUP BY 1, 2
@@ -124,7 +124,7 @@ def top_mobility_change_skipping_missing(spark: SparkSession, data_dir: str) ->
 
 
 TOP_SUBREGIONS_BY_MOBILITY_SQL = f"""
-WITH {_MOBILITY_LONG_SQL},
+WITH {MOBILITY_ROWS_SQL},
 means AS (
     SELECT country_region, category, sub_region_1, avg(abs(coalesce(v, 0))) AS mean_abs_change
     FROM long WHERE level = 1 GROUP BY 1, 2, 3
@@ -157,7 +157,7 @@ def top_subregions_by_mobility(spark: SparkSession, data_dir: str, k: int = 3) -
 # --- one country after a threshold ------------------------------------------------------------
 
 MOBILITY_AFTER_THRESHOLD_SQL = f"""
-WITH {CASE_PANEL_SQL}, {_MOBILITY_LONG_SQL}
+WITH {CASE_PANEL_SQL}, {MOBILITY_ROWS_SQL}
 SELECT date, country_region, retail_and_recreation, grocery_and_pharmacy, workplaces
 FROM typed
 WHERE level = 0 AND country_region = 'Norvélia'
@@ -185,7 +185,7 @@ def mobility_after_threshold(
 # --- weekly means and missing values ----------------------------------------------------------
 
 WEEKLY_NATIONAL_MOBILITY_SQL = f"""
-WITH {_MOBILITY_LONG_SQL}
+WITH {MOBILITY_ROWS_SQL}
 SELECT country_region, CAST(date_trunc('week', date) AS DATE) AS week_start, category,
        avg(v) AS mean_change, count(v) AS n_values
 FROM long WHERE level = 0 GROUP BY 1, 2, 3
@@ -207,7 +207,7 @@ def weekly_national_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOBILITY_MISSING_AUDIT_SQL = f"""
-WITH {_MOBILITY_LONG_SQL}
+WITH {MOBILITY_ROWS_SQL}
 SELECT country_region, level, category, count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_missing,
        count(*) FILTER (WHERE v IS NULL) / count(*) AS missing_share
 FROM long GROUP BY 1, 2, 3
@@ -268,7 +268,7 @@ def approx_distinct_areas_per_country(spark: SparkSession, data_dir: str) -> Dat
 # --- mobility against cases and mandates ------------------------------------------------------
 
 CASES_MOBILITY_CORRELATION_SQL = f"""
-WITH {CASE_PANEL_SQL}, {_MOBILITY_LONG_SQL},
+WITH {CASE_PANEL_SQL}, {MOBILITY_ROWS_SQL},
 pairs AS (
     SELECT p.location AS country, p.new_cases AS x, CAST(t.workplaces AS DOUBLE) AS y
     FROM case_panel p JOIN typed t ON t.country_region = p.location AND t.date = p.date
@@ -300,7 +300,7 @@ def cases_mobility_correlation(spark: SparkSession, data_dir: str, min_pairs: in
 
 
 MOBILITY_SINCE_FIRST_CROSSING_SQL = f"""
-WITH {CASE_PANEL_SQL}, {_MOBILITY_LONG_SQL},
+WITH {CASE_PANEL_SQL}, {MOBILITY_ROWS_SQL},
 dday AS (SELECT location, min(date) AS first_date FROM case_panel WHERE total_cases > 20000 GROUP BY 1)
 SELECT t.country_region, t.date >= d.first_date AS after,
        avg(t.retail_and_recreation) AS retail_and_recreation_mean,
@@ -328,7 +328,7 @@ def mobility_since_first_crossing(spark: SparkSession, data_dir: str, threshold:
 
 
 MOBILITY_UNDER_MASK_MANDATE_SQL = f"""
-WITH {_MOBILITY_LONG_SQL},
+WITH {MOBILITY_ROWS_SQL},
 mandates AS (
     SELECT country, TRY_CAST(date_start AS DATE) AS s,
            CASE WHEN date_end = 'NA' THEN DATE '2020-08-01' ELSE TRY_CAST(date_end AS DATE) END AS e

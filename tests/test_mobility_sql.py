@@ -43,7 +43,7 @@ def test_approx_median_within_one_percent(spark, request, sample):
     exact = run_sql(
         data_dir,
         f"""
-        WITH {mobility._MOBILITY_LONG_SQL}
+        WITH {mobility.MOBILITY_ROWS_SQL}
         SELECT country_region, category, list(v ORDER BY v) FROM long WHERE v IS NOT NULL GROUP BY 1, 2
         """,
     )
