@@ -32,22 +32,29 @@ def table_location(spark: SparkSession, name: str, source: str | None = None) ->
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; makes sure ``DataFrame.checkpoint`` can use it.
+    """The checkpoint folder of the session; makes sure ``DataFrame.checkpoint`` can use it.
 
-    Raises when the session names none: a job must not fall back to a machine-local folder.
+    Uses ``spark.checkpoint.dir`` (or a folder already given to the SparkContext). Only where the
+    session names none does it set one: ``_checkpoints`` under the warehouse root, which a cluster
+    keeps on shared storage like the tables themselves.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
-    if current is None:
-        if not configured:
-            raise RuntimeError(
-                "no checkpoint folder: start the session with spark.checkpoint.dir set to a shared path"
-            )
-        sc.setCheckpointDir(configured)
-    return (configured or sc.getCheckpointDir()).rstrip("/")
+    if current is not None:
+        return current.rstrip("/")
+    fallback = f"{warehouse_root(spark)}/_checkpoints"
+    sc.setCheckpointDir(fallback)
+    return fallback
 
 
 def stream_checkpoint(spark: SparkSession, name: str, source: str) -> str:
-    """Stable checkpoint folder of a streaming job, so that a restart resumes where it stopped."""
-    return f"{checkpoint_root(spark)}/streams/{name}/{source_tag(source)}"
+    """Checkpoint folder of a streaming job, stable across application restarts so that a restart
+    resumes where the job stopped: under ``spark.checkpoint.dir``, else under the warehouse root."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured.rstrip("/") if configured else f"{warehouse_root(spark)}/_checkpoints"
+    return f"{root}/streams/{name}/{source_tag(source)}"

@@ -38,6 +38,11 @@ def clean_case_records(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def with_month(df: DataFrame, date: str = "date", name: str = "month") -> DataFrame:
+    """Adds the first day of the row's month, the partition column of stored panels."""
+    return df.withColumn(name, F.trunc(F.col(date), "month"))
+
+
 def case_panel(raw: DataFrame) -> DataFrame:
     """The current, cleaned record per (location, date)."""
     return latest_per_key(clean_case_records(raw), PANEL_KEY, "reported_at")

@@ -32,6 +32,9 @@ CASE_REPORTS = T.StructType(
     ]
 )
 
+# The case panel as stored: the case-report columns plus the month it is partitioned by.
+CASE_PANEL = T.StructType(CASE_REPORTS.fields + [T.StructField("month", T.DateType())])
+
 RESPONSE_MEASURES = T.StructType(
     [
         T.StructField("country", T.StringType()),

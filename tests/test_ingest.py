@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.config import table_location
-from epipanel.operators.current import PANEL_KEY, clean_case_records
+from epipanel.operators.current import PANEL_KEY, clean_case_records, with_month
 from epipanel.operators.merge import upsert_latest
 from epipanel.plans import ingest
-from epipanel.schemas import CASE_REPORTS
+from epipanel.schemas import CASE_PANEL
 from epipanel.sources.readers import read_case_reports
 from epipanel.sources.writers import read_written
 from tests.conftest import assert_same_rows, run_sql
@@ -33,19 +33,20 @@ def test_merge_again_changes_nothing(spark, odd_dir):
     first = ingest.merge_case_revisions(spark, odd_dir).collect()
     path = table_location(spark, "case_panel_merged", source=odd_dir)
     raw = read_case_reports(spark, odd_dir)
-    later = clean_case_records(raw.where(F.col("reported_at") >= F.lit("2020-07-01").cast("timestamp")))
-    upsert_latest(later, path, CASE_REPORTS, PANEL_KEY, "reported_at", "date")
-    again = read_written(spark, path, CASE_REPORTS).select(*first[0].asDict().keys()).collect()
+    later = with_month(clean_case_records(raw.where(F.col("reported_at") >= F.lit("2020-07-01").cast("timestamp"))))
+    upsert_latest(later, path, CASE_PANEL, PANEL_KEY, "reported_at", "month")
+    again = read_written(spark, path, CASE_PANEL).select(*first[0].asDict().keys()).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
 
 
 def test_older_records_never_replace_newer(spark, odd_dir):
     ingest.merge_case_revisions(spark, odd_dir)
     path = table_location(spark, "case_panel_merged", source=odd_dir)
-    before = read_written(spark, path, CASE_REPORTS).collect()
+    before = read_written(spark, path, CASE_PANEL).collect()
     # Merging the whole input (older records included) must keep exactly the same winners.
-    upsert_latest(clean_case_records(read_case_reports(spark, odd_dir)), path, CASE_REPORTS, PANEL_KEY, "reported_at", "date")
-    after = read_written(spark, path, CASE_REPORTS).collect()
+    everything = with_month(clean_case_records(read_case_reports(spark, odd_dir)))
+    upsert_latest(everything, path, CASE_PANEL, PANEL_KEY, "reported_at", "month")
+    after = read_written(spark, path, CASE_PANEL).collect()
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
 
 
@@ -59,8 +60,10 @@ def test_quarantine_holds_every_row_that_cannot_form_an_interval(spark, odd_dir)
     assert kept + quarantined.count() == distinct_rows
 
 
-def test_panel_table_is_partitioned_by_day(spark, small_dir):
+def test_panel_table_holds_one_file_per_month(spark, small_dir):
     ingest.ingest_case_reports(spark, small_dir)
     path = table_location(spark, "case_panel", source=small_dir)
-    files = spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()
-    assert all("/date=" in r.f for r in files)
+    files = [r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()]
+    assert all("/month=" in f for f in files)
+    months = {f.split("/month=")[1].split("/")[0] for f in files}
+    assert len(files) == len(months)
