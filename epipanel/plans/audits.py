@@ -15,7 +15,7 @@ from epipanel.plans.common import load_panel
 from epipanel.sources.readers import read_case_reports, read_mobility_reports, read_response_measures
 
 # Relative rank error of percentile_approx is 1 / accuracy.
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 
 AUDIT_DATE_SPAN_SQL = """
 SELECT location, min(date) AS first_date, max(date) AS last_date,
@@ -200,7 +200,7 @@ def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of publication lag (days from the reported day to
     the UTC day of publication) per continent, over every record; blank continents group as NULL.
-    Rank error is at most 1/10000 of the count."""
+    Rank error is at most 1/1000 of the count."""
     raw = read_case_reports(spark, data_dir)
     lags = raw.select(
         F.when(F.col("continent") != "", F.col("continent")).alias("continent"),

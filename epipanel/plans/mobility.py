@@ -234,7 +234,7 @@ def mobility_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate statistics -------------------------------------------------------------------
 
 # Relative rank error of percentile_approx is 1 / accuracy.
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 # Relative standard error of the distinct-count sketch: 2^16 registers (48 KB per group). Besides
 # keeping large counts tight, the register count makes hash collisions between a country's few
 # areas rare, which is what decides the error of small counts.
@@ -243,7 +243,7 @@ DISTINCT_RSD = 0.005
 
 def approx_median_mobility_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median of each category per country over all areas and days (rank error at
-    most 1/10000 of the count), with the exact number of usable values."""
+    most 1/1000 of the count), with the exact number of usable values."""
     typed = load_mobility(spark, data_dir)
     aggs = []
     for c in CATEGORIES:
