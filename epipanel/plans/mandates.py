@@ -25,7 +25,7 @@ from epipanel.operators.intervals import (
     typed_intervals,
 )
 from epipanel.operators.ranking import rows_at_max
-from epipanel.operators.relational import restrict_to, with_row_index
+from epipanel.operators.relational import join_within, restrict_to, unwind, with_row_index
 from epipanel.plans.cases import CASE_PANEL_SQL
 from epipanel.plans.common import DEFAULT_OPEN_END, continent_locations, load_panel
 from epipanel.sources.readers import read_response_measures
@@ -374,6 +374,49 @@ def cases_under_measure(
     )
 
 
+CASES_PER_MEASURE_INTERVAL_SQL = f"""
+WITH {CASE_PANEL_SQL},
+intervals AS (
+    SELECT DISTINCT country, response_measure, TRY_CAST(date_start AS DATE) AS date_start,
+           CASE WHEN date_end = 'NA' THEN DATE '2020-08-01' ELSE TRY_CAST(date_end AS DATE) END AS date_end
+    FROM response_measures
+)
+SELECT i.country, i.response_measure, i.date_start, i.date_end, count(*) AS n_days, sum(p.new_cases) AS new_cases
+FROM intervals i JOIN case_panel p
+  ON p.location = i.country AND p.date BETWEEN i.date_start AND i.date_end
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def cases_per_measure_interval(
+    spark: SparkSession, data_dir: str, open_end: str | dt.date = DEFAULT_OPEN_END
+) -> DataFrame:
+    """For each distinct measure interval (open ends closed on ``open_end``), the reported days and
+    new cases of its country inside it; intervals with no reported day are absent.
+
+    An interval join: equal country and the day between the interval's ends. Spark plans it as a
+    hash join on the country with a range condition, so each panel row meets only the intervals of
+    its own country.
+    """
+    intervals = typed_intervals(read_response_measures(spark, data_dir).distinct(), open_end=open_end)
+    panel = load_panel(spark, data_dir).select("location", "date", "new_cases")
+    joined = join_within(panel, intervals, ("location", "country"), "date", "date_start", "date_end")
+    return joined.groupBy("country", "response_measure", "date_start", "date_end").agg(
+        F.count(F.lit(1)).alias("n_days"), F.sum("new_cases").alias("new_cases")
+    )
+
+
+MANDATE_DAYS_SQL = f"""
+WITH {_EUROPEAN_MANDATES_SQL}
+SELECT DISTINCT country, date AS day FROM covered
+"""
+
+
+def mandate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mandate day lists unwound back to one row per European country and mandate day."""
+    return unwind(mandate_day_lists(spark, data_dir), "days").select("country", F.col("days").alias("day"))
+
+
 # --- work tables ------------------------------------------------------------------------------
 
 

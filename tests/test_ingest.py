@@ -67,3 +67,35 @@ def test_panel_table_holds_one_file_per_month(spark, small_dir):
     assert all("/month=" in f for f in files)
     months = {f.split("/month=")[1].split("/")[0] for f in files}
     assert len(files) == len(months)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ingest.case_report_table, ingest.CASE_REPORT_TABLE_SQL),
+        (ingest.cleaned_case_records, ingest.CLEANED_CASE_RECORDS_SQL),
+    ],
+    ids=["case_report_table", "cleaned_case_records"],
+)
+def test_raw_and_cleaned_records_match_sql(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_documents_with_missing_fields_and_odd_text(spark, tmp_path):
+    path = tmp_path / "measures.json"
+    # Made-up documents for the test: an open end, a missing end, an unparsable start, a missing country.
+    path.write_text(
+        '{"country": "A", "response_measure": "MasksMandatory", "date_start": "2020-04-01", "date_end": "NA"}\n'
+        '{"country": "B", "response_measure": "SchoolsClosed", "date_start": "2020-04-01"}\n'
+        '{"country": "C", "response_measure": "StayHomeOrder", "date_start": "soon", "date_end": "2020-05-01"}\n'
+        '{"response_measure": "MasksVoluntary", "date_start": "2020-06-01", "date_end": "2020-06-03"}\n'
+    )
+    rows = sorted(ingest.measure_documents(spark, str(path)).collect(), key=lambda r: str(r.country))
+    import datetime as dt
+
+    assert [tuple(r) for r in rows] == [
+        ("A", "MasksMandatory", dt.date(2020, 4, 1), None, True),
+        ("B", "SchoolsClosed", dt.date(2020, 4, 1), None, False),
+        ("C", "StayHomeOrder", None, dt.date(2020, 5, 1), False),
+        (None, "MasksVoluntary", dt.date(2020, 6, 1), dt.date(2020, 6, 3), False),
+    ]

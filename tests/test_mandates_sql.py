@@ -55,3 +55,22 @@ def test_staged_mandates_are_numbered_densely(spark, request, sample):
     again = mandates.stage_mask_mandates(spark, data_dir)
     assert again.count() == len(rows)
     assert again.where(F.col("number").isNull()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (mandates.cases_per_measure_interval, mandates.CASES_PER_MEASURE_INTERVAL_SQL),
+        (mandates.mandate_days, mandates.MANDATE_DAYS_SQL),
+    ],
+    ids=["cases_per_measure_interval", "mandate_days"],
+)
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_interval_join_and_unwind_match_sql(spark, request, sample, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_interval_join_plans_as_a_hash_join(spark, small_dir):
+    plan = mandates.cases_per_measure_interval(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
