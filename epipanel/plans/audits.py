@@ -117,10 +117,11 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (location, date) with more than one record: all records, distinct records (NaN equal to
     NaN), distinct publication times and the first and last of them.
 
-    Records are first grouped on every column, so exact copies collapse map-side before the
-    shuffle; the second aggregate reuses the partitioning by (location, date).
+    Records are partitioned once by (location, date); grouping on every column (to collapse exact
+    copies) and then on (location, date) both reuse that partitioning, so the job shuffles once.
+    A (location, date) pair holds only its own records and revisions, so no partition is hot.
     """
-    cases = read_case_reports(spark, data_dir)
+    cases = read_case_reports(spark, data_dir).repartition("location", "date")
     distinct_records = cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_day = distinct_records.groupBy("location", "date").agg(
         F.sum("_n").alias("n_records"),
