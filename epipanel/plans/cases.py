@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.dates import month_of, year_of
+from epipanel.functions.dates import month_of, week_start, year_of
 from epipanel.functions.predicates import in_period, not_nan
 from epipanel.operators.intervals import date_spine
 from epipanel.operators.ranking import rows_at_max, top_k
@@ -427,3 +427,58 @@ def trailing_7day_average_cases(spark: SparkSession, data_dir: str, days: int =
     panel = load_panel(spark, data_dir).select("location", "date", "new_cases")
     stats = with_trailing_stats(panel, "location", "date", "new_cases", days, "avg_7d", "n_values")
     return stats.select("location", "date", "avg_7d", "n_values")
+
+
+# --- growth and severity ----------------------------------------------------------------------
+
+WEEKLY_CASE_GROWTH_SQL = f"""
+WITH {CASE_PANEL_SQL},
+weekly AS (
+    SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, sum(new_cases) AS new_cases
+    FROM case_panel WHERE continent IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.location, w.week_start, w.new_cases, p.new_cases AS prev_new_cases,
+       CASE WHEN p.new_cases > 0 THEN w.new_cases / p.new_cases - 1 END AS growth
+FROM weekly w LEFT JOIN weekly p ON p.location = w.location AND p.week_start = w.week_start - 7
+"""
+
+
+def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week growth of new cases per country: Monday-start weekly sums, the sum of the
+    calendar week before (NULL when that week has no report) and ``growth`` = this week / last
+    week - 1, NULL unless last week's sum is positive. Roll-up rows are left out."""
+    panel = load_panel(spark, data_dir).where(F.col("continent").isNotNull())
+    weekly = panel.groupBy("location", week_start("date").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases")
+    )
+    # The previous calendar week, not the previous row: a range frame of exactly seven days back.
+    previous = Window.partitionBy("location").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    with_prev = weekly.withColumn("prev_new_cases", F.max("new_cases").over(previous))
+    return with_prev.select(
+        "location",
+        "week_start",
+        "new_cases",
+        "prev_new_cases",
+        F.when(F.col("prev_new_cases") > 0, F.col("new_cases") / F.col("prev_new_cases") - 1).alias("growth"),
+    )
+
+
+CASE_FATALITY_BY_CONTINENT_SQL = f"""
+WITH {CASE_PANEL_SQL}
+SELECT continent, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths,
+       CASE WHEN sum(new_cases) > 0 THEN sum(new_deaths) / sum(new_cases) END AS fatality_ratio
+FROM case_panel WHERE continent IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def case_fatality_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases, new deaths and their ratio per continent and month (NULL unless cases are
+    positive), roll-up rows excluded."""
+    panel = load_panel(spark, data_dir).where(F.col("continent").isNotNull())
+    totals = panel.groupBy("continent", year_of("date").alias("year"), month_of("date").alias("month")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    )
+    return totals.withColumn(
+        "fatality_ratio", F.when(F.col("new_cases") > 0, F.col("new_deaths") / F.col("new_cases"))
+    )

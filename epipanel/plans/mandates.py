@@ -25,6 +25,7 @@ from epipanel.operators.intervals import (
     typed_intervals,
 )
 from epipanel.operators.ranking import rows_at_max
+from epipanel.operators.streaks import first_crossing
 from epipanel.operators.relational import join_within, restrict_to, unwind, with_row_index
 from epipanel.plans.cases import CASE_PANEL_SQL
 from epipanel.plans.common import DEFAULT_OPEN_END, continent_locations, load_panel
@@ -469,3 +470,40 @@ def build_mandate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     materialize(spark.createDataFrame([], MANDATE_CALENDAR_SCHEMA), path)
     append_table(days, path)
     return spark.read.schema(MANDATE_CALENDAR_SCHEMA).parquet(path)
+
+
+# --- timing of mandates -----------------------------------------------------------------------
+
+MANDATE_TO_CROSSING_LEAD_TIME_SQL = f"""
+WITH {CASE_PANEL_SQL},
+mandates AS (
+    SELECT country, min(s) AS first_mandate FROM (
+        SELECT country, TRY_CAST(date_start AS DATE) AS s,
+               CASE WHEN date_end = 'NA' THEN NULL ELSE TRY_CAST(date_end AS DATE) END AS e, date_end = 'NA' AS open
+        FROM response_measures WHERE response_measure = 'MasksMandatory'
+    ) WHERE s IS NOT NULL AND (open OR e >= s) GROUP BY country
+),
+crossings AS (SELECT location, min(date) AS first_crossing FROM case_panel WHERE total_cases > 20000 GROUP BY 1)
+SELECT m.country, m.first_mandate, c.first_crossing, CAST(c.first_crossing - m.first_mandate AS INTEGER) AS lead_days
+FROM mandates m JOIN crossings c ON c.location = m.country
+"""
+
+
+def mandate_to_crossing_lead_time(
+    spark: SparkSession, data_dir: str, measure: str = "MasksMandatory", threshold: float = 20000
+) -> DataFrame:
+    """Per country with both: the first day ``measure`` was in force, the first day total cases
+    exceeded ``threshold``, and ``lead_days`` from the first to the second (negative when the
+    mandate came after the crossing). Open intervals count from their start; inverted ones never."""
+    raw = read_response_measures(spark, data_dir).where(F.col("response_measure") == measure)
+    intervals = typed_intervals(raw.withColumn("date_end_text", F.col("date_end")), open_end=None)
+    in_force = intervals.where(
+        F.col("date_start").isNotNull()
+        & ((F.col("date_end").isNull() & (F.col("date_end_text") == "NA")) | (F.col("date_end") >= F.col("date_start")))
+    )
+    firsts = in_force.groupBy("country").agg(F.min("date_start").alias("first_mandate"))
+    crossings = first_crossing(load_panel(spark, data_dir), "location", "date", "total_cases", threshold, "first_crossing")
+    joined = firsts.join(crossings, firsts["country"] == crossings["location"])
+    return joined.select(
+        "country", "first_mandate", "first_crossing", F.datediff("first_crossing", "first_mandate").alias("lead_days")
+    )

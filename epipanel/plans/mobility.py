@@ -20,7 +20,7 @@ from epipanel.functions.dates import week_start
 from epipanel.functions.predicates import at_national_level, at_state_level
 from epipanel.operators.intervals import expand_intervals, merge_overlaps, typed_intervals
 from epipanel.operators.ranking import top_k
-from epipanel.operators.relational import restrict_to
+from epipanel.operators.relational import join_within, restrict_to
 from epipanel.operators.streaks import first_crossing
 from epipanel.plans.cases import CASE_PANEL_SQL
 from epipanel.plans.common import DEFAULT_OPEN_END, load_mobility, load_panel
@@ -371,3 +371,52 @@ def mobility_under_mask_mandate(
         F.avg("transit_stations").alias("transit_stations_mean"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+# --- mobility around the end of a mandate -----------------------------------------------------
+
+MOBILITY_AROUND_MANDATE_END_SQL = f"""
+WITH {MOBILITY_ROWS_SQL},
+ends AS (
+    SELECT DISTINCT country, TRY_CAST(date_end AS DATE) AS mandate_end FROM response_measures
+    WHERE response_measure = 'MasksMandatory' AND date_end <> 'NA'
+      AND TRY_CAST(date_end AS DATE) >= TRY_CAST(date_start AS DATE)
+)
+SELECT e.country AS country_region, e.mandate_end,
+       avg(t.workplaces) FILTER (WHERE t.date <= e.mandate_end) AS workplaces_before,
+       avg(t.workplaces) FILTER (WHERE t.date > e.mandate_end) AS workplaces_after,
+       count(t.workplaces) FILTER (WHERE t.date <= e.mandate_end) AS n_before,
+       count(t.workplaces) FILTER (WHERE t.date > e.mandate_end) AS n_after
+FROM ends e JOIN typed t
+  ON t.country_region = e.country AND t.level = 0
+ AND t.date BETWEEN e.mandate_end - 13 AND e.mandate_end + 14
+GROUP BY 1, 2
+"""
+
+
+def mobility_around_mandate_end(
+    spark: SparkSession, data_dir: str, measure: str = "MasksMandatory", days: int = 14
+) -> DataFrame:
+    """For each distinct closed end of a ``measure`` interval, the mean national workplace change
+    over the ``days`` days up to the end and the ``days`` days after it, with the values counted.
+
+    An interval join: national rows meet only their own country's ends, within the window.
+    """
+    raw = read_response_measures(spark, data_dir).where(F.col("response_measure") == measure)
+    ends = (
+        typed_intervals(raw, open_end=None)
+        .where(F.col("date_end") >= F.col("date_start"))
+        .select("country", F.col("date_end").alias("mandate_end"))
+        .distinct()
+        .withColumn("_from", F.date_sub("mandate_end", days - 1))
+        .withColumn("_to", F.date_add("mandate_end", days))
+    )
+    national = load_mobility(spark, data_dir).where(F.col("level") == 0).select("country_region", "date", "workplaces")
+    joined = join_within(national, ends, ("country_region", "country"), "date", "_from", "_to")
+    before = F.col("date") <= F.col("mandate_end")
+    return joined.groupBy(F.col("country").alias("country_region"), "mandate_end").agg(
+        F.avg(F.when(before, F.col("workplaces"))).alias("workplaces_before"),
+        F.avg(F.when(~before, F.col("workplaces"))).alias("workplaces_after"),
+        F.count(F.when(before, F.col("workplaces"))).alias("n_before"),
+        F.count(F.when(~before, F.col("workplaces"))).alias("n_after"),
+    )
