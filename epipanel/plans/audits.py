@@ -214,3 +214,17 @@ def approx_reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFr
         "n_records",
         *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])],
     )
+
+
+# The jobs of this module that run as ``(spark, data_dir)``.
+JOBS = (
+    "audit_date_span",
+    "audit_date_gaps",
+    "audit_zero_tests",
+    "negative_cases_audit",
+    "late_report_audit",
+    "duplicate_report_audit",
+    "cumulative_consistency_audit",
+    "unmatched_country_names",
+    "approx_reporting_lag_quantiles",
+)

@@ -482,3 +482,29 @@ def case_fatality_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn(
         "fatality_ratio", F.when(F.col("new_cases") > 0, F.col("new_deaths") / F.col("new_cases"))
     )
+
+
+# The jobs of this module that run as ``(spark, data_dir)``.
+JOBS = (
+    "locations_in_continent",
+    "locations_above_on_date",
+    "locations_above_through_next_day",
+    "locations_in_or_above",
+    "locations_below_in_period",
+    "locations_without_tests",
+    "locations_without_nonzero_tests",
+    "monthly_cases_global",
+    "monthly_cases_by_continent",
+    "monthly_cases_nested_key",
+    "cases_in_period_by_continent",
+    "continent_daily_totals",
+    "peak_case_days",
+    "top_locations_by_cases",
+    "first_crossing_dates",
+    "complete_case_panel",
+    "case_date_spine",
+    "daily_case_change",
+    "trailing_7day_average_cases",
+    "weekly_case_growth",
+    "case_fatality_by_continent",
+)

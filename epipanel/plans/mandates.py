@@ -507,3 +507,27 @@ def mandate_to_crossing_lead_time(
     return joined.select(
         "country", "first_mandate", "first_crossing", F.datediff("first_crossing", "first_mandate").alias("lead_days")
     )
+
+
+# The jobs of this module that run as ``(spark, data_dir)``.
+JOBS = (
+    "countries_with_mask_measure",
+    "countries_with_mask_measure_anywhere",
+    "countries_with_mask_measure_case_sensitive",
+    "countries_with_mask_measure_loose_grouping",
+    "peak_mandate_days",
+    "peak_mandate_days_by_intervals",
+    "peak_mandate_period",
+    "cases_during_peak",
+    "cases_across_peak_span",
+    "interval_coverage_by_measure",
+    "peak_periods_by_measure",
+    "measure_catalogue",
+    "mandate_day_lists",
+    "mandate_days",
+    "cases_under_measure",
+    "cases_per_measure_interval",
+    "mandate_to_crossing_lead_time",
+    "stage_mask_mandates",
+    "build_mandate_calendar",
+)

@@ -420,3 +420,20 @@ def mobility_around_mandate_end(
         F.count(F.when(before, F.col("workplaces"))).alias("n_before"),
         F.count(F.when(~before, F.col("workplaces"))).alias("n_after"),
     )
+
+
+# The jobs of this module that run as ``(spark, data_dir)``.
+JOBS = (
+    "top_mobility_change",
+    "top_mobility_change_skipping_missing",
+    "top_subregions_by_mobility",
+    "mobility_after_threshold",
+    "weekly_national_mobility",
+    "mobility_missing_audit",
+    "approx_median_mobility_change",
+    "approx_distinct_areas_per_country",
+    "cases_mobility_correlation",
+    "mobility_since_first_crossing",
+    "mobility_under_mask_mandate",
+    "mobility_around_mandate_end",
+)

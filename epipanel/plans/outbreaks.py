@@ -369,3 +369,19 @@ def stage_flattening_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_location(spark, "flattening_runs", source=data_dir)
     materialize(flattening_runs(_panel_columns(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+# The jobs of this module that run as ``(spark, data_dir)``.
+JOBS = (
+    "flattened_curve",
+    "flattened_curve_breaking_on_gaps",
+    "flattened_curve_nulls_as_zero",
+    "flattened_curve_runs_of_14",
+    "second_wave",
+    "second_wave_latest_run",
+    "second_wave_any_day",
+    "followup_cases_after_runs",
+    "zero_case_runs",
+    "enrich_cases",
+    "stage_flattening_runs",
+)

@@ -289,3 +289,11 @@ def test_windows_reuse_one_partitioning(spark):
     plan = runs(with_forward_sum(df, "key", "date", "v", 7, "ahead"), "key", "date", is_zero("v"), carry={"a": "ahead"})
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_command_line_lists_every_job_with_a_description():
+    from epipanel import cli
+
+    jobs = cli._jobs()
+    assert len(jobs) > 70
+    assert all((job.__doc__ or "").strip() for job in jobs.values())
