@@ -7,6 +7,7 @@ Catalyst prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -72,14 +73,27 @@ def stream_raw(
     file_filter: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A raw table read as a stream of Parquet files landing in ``folder``.
+    """A raw table read as a stream of Parquet files.
 
-    ``file_filter`` restricts the files picked up (a glob on the file name); by default only
-    ``<name>.parquet`` is taken, which is how a data folder holds each raw table.
+    With ``file_filter`` (a glob on file names) the stream watches ``folder`` for matching files.
+    Without it, the table's usual place is watched: ``<folder>/<name>.parquet`` when that is a folder
+    of part files, else the files named ``<name>.parquet`` landing in ``folder``.
     """
-    reader = spark.readStream.schema(RAW_TABLES[name]).option(
-        "pathGlobFilter", file_filter or f"{name}.parquet"
-    )
+    source, pattern = folder, file_filter
+    if pattern is None:
+        source, pattern = _table_source(spark, folder, name)
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(source)
+
+
+def _table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    path = raw_path(folder, name)
+    try:
+        files = spark.read.schema(RAW_TABLES[name]).parquet(path).inputFiles()
+    except AnalysisException:
+        return folder, f"{name}.parquet"
+    if files and all(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"
