@@ -306,7 +306,7 @@ SELECT t.country_region, t.date >= d.first_date AS after,
        avg(t.retail_and_recreation) AS retail_and_recreation_mean,
        avg(t.grocery_and_pharmacy) AS grocery_and_pharmacy_mean,
        avg(t.workplaces) AS workplaces_mean,
-       count(*) AS n_days
+       count(DISTINCT t.date) AS n_days
 FROM typed t JOIN dday d ON d.location = t.country_region
 WHERE t.level = 0
 GROUP BY 1, 2
@@ -315,7 +315,8 @@ GROUP BY 1, 2
 
 def mobility_since_first_crossing(spark: SparkSession, data_dir: str, threshold: float = 20000) -> DataFrame:
     """Mean national retail, grocery and workplace change per country before and from the day its
-    total cases first exceeded ``threshold``; countries that never crossed are absent."""
+    total cases first exceeded ``threshold`` (over every national row), with the number of distinct
+    days; countries that never crossed are absent."""
     dday = first_crossing(load_panel(spark, data_dir), "location", "date", "total_cases", threshold)
     national = load_mobility(spark, data_dir).where(F.col("level") == 0)
     joined = national.join(dday, national["country_region"] == dday["location"])
@@ -323,7 +324,7 @@ def mobility_since_first_crossing(spark: SparkSession, data_dir: str, threshold:
         F.avg("retail_and_recreation").alias("retail_and_recreation_mean"),
         F.avg("grocery_and_pharmacy").alias("grocery_and_pharmacy_mean"),
         F.avg("workplaces").alias("workplaces_mean"),
-        F.count(F.lit(1)).alias("n_days"),
+        F.count_distinct("date").alias("n_days"),
     )
 
 
