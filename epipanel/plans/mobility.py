@@ -195,11 +195,15 @@ FROM long WHERE level = 0 GROUP BY 1, 2, 3
 def weekly_national_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday-start) mean change per country and category on national rows, missing values
     left out; ``n_values`` counts the values averaged."""
-    national = read_mobility_reports(spark, data_dir).where(at_national_level())
+    # Each measure is parsed once, in the projection below the aggregate, and read by two aggregates.
+    national = (
+        read_mobility_reports(spark, data_dir)
+        .where(at_national_level())
+        .select("country_region", "date", *[_raw_value(c, False).alias(c) for c in CATEGORIES])
+    )
     aggs = []
     for c in CATEGORIES:
-        v = _raw_value(c, False)
-        aggs += [F.avg(v).alias(f"{c}_mean"), F.count(v).alias(f"{c}_n")]
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.count(c).alias(f"{c}_n")]
     weekly = national.groupBy("country_region", week_start("date").alias("week_start")).agg(*aggs)
     return long_by_category(
         weekly, ["country_region", "week_start"], {"mean_change": "{c}_mean", "n_values": "{c}_n"}
