@@ -4,7 +4,8 @@
     python -m epipanel --list
 
 Jobs that maintain tables (ingestion, merges, streams) write those tables themselves; ``--out``
-then receives a copy of the returned table. Without ``--out`` the first rows are printed.
+then receives a copy of the returned table. ``--out`` never replaces an existing path. Without it
+the first rows are printed.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="epipanel", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--out", help="write the result here as Parquet; the path must not exist yet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = _jobs()
@@ -65,6 +66,6 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"epipanel-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
