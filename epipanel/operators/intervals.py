@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.cleaning import iso_date
@@ -142,6 +142,6 @@ def date_spine(df: DataFrame, date_col: str = "date", day: str = "day") -> DataF
     )
 
 
-def calendar(start: str | dt.date, end: str | dt.date, spark, day: str = "day") -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive."""
+def calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date, day: str = "day") -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive (a generated range, no input)."""
     return spark.range(1).select(F.explode(F.sequence(_day(start), _day(end))).alias(day))

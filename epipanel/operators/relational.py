@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epipanel.sources.writers import cut_lineage
+
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: list[str] | dict[str, str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a semi join; ``keys`` may repeat).
@@ -67,8 +69,6 @@ def with_row_index(df: DataFrame, name: str = "number") -> DataFrame:
     each row gets its partition's offset plus its position in the partition. ``df`` is checkpointed
     first so both passes see the same partitioning.
     """
-    from epipanel.sources.writers import cut_lineage
-
     stable = cut_lineage(df).withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
@@ -77,7 +77,10 @@ def with_row_index(df: DataFrame, name: str = "number") -> DataFrame:
     sizes = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
-        (F.sum("_size").over(_all_before()) - F.col("_size")).alias("_offset"),
+        # One row per partition: a single-task window over the partition counts is bounded.
+        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")).alias(
+            "_offset"
+        ),
     )
     return (
         stable.join(F.broadcast(offsets), "_part")
@@ -85,9 +88,3 @@ def with_row_index(df: DataFrame, name: str = "number") -> DataFrame:
         .drop("_part", "_mono", "_offset")
     )
 
-
-def _all_before():
-    from pyspark.sql import Window
-
-    # One row per partition: a single-task window over the partition counts is bounded.
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def w_keys(key: str | list[str]) -> list[str]:
+    """Key column names as a list."""
+    return [key] if isinstance(key, str) else list(key)
 
 
 def _by_date(key: str | list[str], date: str) -> Window:
@@ -123,7 +124,3 @@ def first_crossing(
 ) -> DataFrame:
     """Per key, the earliest date whose value exceeds ``threshold``; keys that never do are absent."""
     return df.where(F.col(value) > threshold).groupBy(key).agg(F.min(date).alias(name))
-
-
-def w_keys(key: str | list[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
