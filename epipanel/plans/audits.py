@@ -4,7 +4,7 @@ the spread of publication lags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import utc_day
@@ -216,6 +216,32 @@ def approx_reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+REPORTING_GAP_RUNS_SQL = """
+WITH days AS (SELECT DISTINCT location, date FROM case_reports),
+ordered AS (
+    SELECT location, date, lag(date) OVER (PARTITION BY location ORDER BY date) AS prev_date FROM days
+)
+SELECT location, prev_date + 1 AS gap_start, date - 1 AS gap_end, CAST(date - prev_date - 1 AS INTEGER) AS gap_days
+FROM ordered WHERE date - prev_date > 1
+"""
+
+
+def reporting_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of consecutive days without any record between two reported days of a
+    location: first and last missing day and the number of days, to flag locations that stop
+    reporting. A location's days are distinct after the first aggregate, so the window per
+    location holds at most one row per calendar day."""
+    days = read_case_reports(spark, data_dir).select("location", "date").distinct()
+    ordered = days.withColumn("prev_date", F.lag("date").over(Window.partitionBy("location").orderBy("date")))
+    gaps = ordered.where(F.datediff("date", "prev_date") > 1)
+    return gaps.select(
+        "location",
+        F.date_add("prev_date", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "prev_date") - 1).alias("gap_days"),
+    )
+
+
 # The jobs of this module that run as ``(spark, data_dir)``.
 JOBS = (
     "audit_date_span",
@@ -227,4 +253,5 @@ JOBS = (
     "cumulative_consistency_audit",
     "unmatched_country_names",
     "approx_reporting_lag_quantiles",
+    "reporting_gap_runs",
 )

@@ -29,7 +29,7 @@ from epipanel.operators.streaks import first_crossing
 from epipanel.operators.relational import join_within, restrict_to, unwind, with_row_index
 from epipanel.plans.cases import CASE_PANEL_SQL
 from epipanel.plans.common import DEFAULT_OPEN_END, continent_locations, load_panel
-from epipanel.sources.readers import read_response_measures
+from epipanel.sources.readers import read_case_reports, read_response_measures
 from epipanel.sources.writers import append_table, materialize
 
 # European names, and the European MasksMandatory intervals with NA ends closed on 2020-08-01.
@@ -509,6 +509,50 @@ def mandate_to_crossing_lead_time(
     )
 
 
+MANDATE_COVERAGE_SHARE_SQL = f"""
+WITH countries AS (
+    SELECT continent, count(DISTINCT location) AS n_countries FROM case_reports
+    WHERE continent IS NOT NULL AND continent <> '' GROUP BY 1
+),
+members AS (SELECT DISTINCT continent, location FROM case_reports WHERE continent IS NOT NULL AND continent <> ''),
+{_ALL_MEASURES_SQL},
+daily AS (
+    SELECT m.continent, c.date, count(DISTINCT c.country) AS n_mandated
+    FROM covered c JOIN members m ON m.location = c.country
+    WHERE c.response_measure = 'MasksMandatory' GROUP BY 1, 2
+)
+SELECT d.continent, d.date, d.n_mandated, k.n_countries, d.n_mandated / k.n_countries AS share
+FROM daily d JOIN countries k ON k.continent = d.continent
+"""
+
+
+def mandate_coverage_share(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "MasksMandatory",
+    open_end: str | dt.date = DEFAULT_OPEN_END,
+) -> DataFrame:
+    """Per continent and day with at least one mandate in force: the continent's countries with
+    ``measure`` in force, the continent's countries (locations with a record in it), and the share.
+
+    Countries join their continents by exact name; a country recorded under two continents counts
+    in both. Coverage is the interval sweep with the continent as the group.
+    """
+    cases_raw = read_case_reports(spark, data_dir).where(F.col("continent").isNotNull() & (F.col("continent") != ""))
+    members = cases_raw.select("continent", "location").distinct()
+    sizes = members.groupBy("continent").agg(F.count(F.lit(1)).alias("n_countries"))
+    raw = read_response_measures(spark, data_dir).where(F.col("response_measure") == measure).distinct()
+    intervals = typed_intervals(raw, open_end=open_end).join(members, F.col("country") == F.col("location"))
+    daily = coverage(intervals, ["continent"], "country", "date_start", "date_end")
+    return daily.join(sizes, "continent").select(
+        "continent",
+        "date",
+        F.col("n_entities").alias("n_mandated"),
+        "n_countries",
+        (F.col("n_entities") / F.col("n_countries")).alias("share"),
+    )
+
+
 # The jobs of this module that run as ``(spark, data_dir)``.
 JOBS = (
     "countries_with_mask_measure",
@@ -528,6 +572,7 @@ JOBS = (
     "cases_under_measure",
     "cases_per_measure_interval",
     "mandate_to_crossing_lead_time",
+    "mandate_coverage_share",
     "stage_mask_mandates",
     "build_mandate_calendar",
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epipanel.plans import cases, mandates, mobility
+from epipanel.plans import audits, cases, mandates, mobility
 from tests.conftest import assert_same_rows
 
 PAIRS = [
@@ -12,6 +12,8 @@ PAIRS = [
     (cases.case_fatality_by_continent, cases.CASE_FATALITY_BY_CONTINENT_SQL),
     (mandates.mandate_to_crossing_lead_time, mandates.MANDATE_TO_CROSSING_LEAD_TIME_SQL),
     (mobility.mobility_around_mandate_end, mobility.MOBILITY_AROUND_MANDATE_END_SQL),
+    (audits.reporting_gap_runs, audits.REPORTING_GAP_RUNS_SQL),
+    (mandates.mandate_coverage_share, mandates.MANDATE_COVERAGE_SHARE_SQL),
 ]
 
 
