@@ -28,7 +28,7 @@ from epipanel.operators.ranking import rows_at_max
 from epipanel.operators.streaks import first_crossing
 from epipanel.operators.relational import join_within, restrict_to, unwind, with_row_index
 from epipanel.plans.cases import CASE_PANEL_SQL
-from epipanel.plans.common import DEFAULT_OPEN_END, continent_locations, load_panel
+from epipanel.plans.common import DEFAULT_OPEN_END, continent_locations, load_panel, measure_intervals
 from epipanel.sources.readers import read_case_reports, read_response_measures
 from epipanel.sources.writers import append_table, materialize
 
@@ -364,7 +364,7 @@ def cases_under_measure(
     Intervals are merged per (country, measure) into disjoint islands and expanded to days, so the
     join with the panel is an equi join on (country, day).
     """
-    intervals = typed_intervals(read_response_measures(spark, data_dir), open_end=open_end)
+    intervals = measure_intervals(spark, data_dir, open_end)
     islands = merge_overlaps(intervals, ["country", "response_measure"], "date_start", "date_end")
     days = expand_intervals(islands, "date_start", "date_end", "date").select("country", "response_measure", "date")
     panel = load_panel(spark, data_dir).select(F.col("location").alias("country"), "date", "new_cases")
