@@ -7,19 +7,35 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.config import table_location
 from epipanel.functions.cleaning import whole_number
 from epipanel.functions.predicates import area_level
 from epipanel.operators.current import case_panel
 from epipanel.operators.intervals import typed_intervals
-from epipanel.schemas import MOBILITY_CATEGORIES, MOBILITY_SUFFIX
+from epipanel.schemas import CASE_PANEL, CASE_REPORTS, MOBILITY_CATEGORIES, MOBILITY_SUFFIX
 from epipanel.sources.readers import read_case_reports, read_mobility_reports, read_response_measures
+from epipanel.sources.writers import read_written, table_exists
 
 # The day that closes open-ended measures when an analysis needs a closed interval.
 DEFAULT_OPEN_END = dt.date(2020, 8, 1)
 
 
+# When "true", analyses read the case panel table that ``ingest_case_reports`` wrote for the same
+# data folder (if it exists) instead of choosing current records from the raw reports again.
+STORED_PANEL_CONF = "spark.epipanel.storedPanel"
+
+
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The case panel: the current, cleaned record per (location, date)."""
+    """The case panel: the current, cleaned record per (location, date).
+
+    By default it is computed from the raw reports (one shuffle of all records). With
+    ``spark.epipanel.storedPanel=true`` the stored panel is read instead, so a team that ingests
+    once pays for that shuffle once; keeping the table current is then the ingestion's job.
+    """
+    if spark.conf.get(STORED_PANEL_CONF, "false").lower() == "true":
+        path = table_location(spark, "case_panel", source=data_dir)
+        if table_exists(spark, path, CASE_PANEL):
+            return read_written(spark, path, CASE_PANEL).select(*CASE_REPORTS.fieldNames())
     return case_panel(read_case_reports(spark, data_dir))
 
 

@@ -99,3 +99,19 @@ def test_documents_with_missing_fields_and_odd_text(spark, tmp_path):
         ("C", "StayHomeOrder", None, dt.date(2020, 5, 1), False),
         (None, "MasksVoluntary", dt.date(2020, 6, 1), dt.date(2020, 6, 3), False),
     ]
+
+
+def test_analyses_on_the_stored_panel_match_the_raw_path(spark, odd_dir):
+    from epipanel.plans import cases, outbreaks
+
+    jobs = [outbreaks.second_wave, cases.monthly_cases_by_continent, outbreaks.zero_case_runs]
+    from_raw = [sorted(map(tuple, job(spark, odd_dir).collect()), key=str) for job in jobs]
+    ingest.ingest_case_reports(spark, odd_dir)
+    spark.conf.set("spark.epipanel.storedPanel", "true")
+    try:
+        plan = cases.monthly_cases_global(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "case_panel" in plan and "Window" not in plan
+        from_stored = [sorted(map(tuple, job(spark, odd_dir).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.unset("spark.epipanel.storedPanel")
+    assert from_stored == from_raw
