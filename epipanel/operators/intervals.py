@@ -53,16 +53,29 @@ def merge_overlaps(df: DataFrame, keys: list[str], start: str, end: str) -> Data
 
     Returns ``keys + [start, end]``; each day covered by some input interval of a key is covered by
     exactly one island of that key. Inverted and open intervals are dropped first.
+
+    A sweep, not a sort of the intervals: +1 on each first day and -1 on each day after a last day
+    are summed per (key, day) with map-side partial aggregation, so a key holding a large share of
+    the intervals ships at most one row per day and task. A running count per key then opens an
+    island where it rises from 0 and closes it where it falls back to 0; the window per key holds
+    one row per distinct boundary day.
     """
-    valid = df.where(F.col(start) <= F.col(end)).select(*keys, start, end)
-    w = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new_island = reach.isNull() | (F.col(start) > F.date_add(reach, 1))
-    numbered = valid.withColumn("_new", new_island.cast("int")).withColumn(
-        "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    valid = df.where(F.col(start) <= F.col(end))
+    events = valid.select(*keys, F.col(start).alias("_day"), F.lit(1).alias("_delta")).unionByName(
+        valid.select(*keys, F.date_add(F.col(end), 1).alias("_day"), F.lit(-1).alias("_delta"))
+    )
+    per_day = events.groupBy(*keys, "_day").agg(F.sum("_delta").alias("_delta")).where(F.col("_delta") != 0)
+    w = Window.partitionBy(*keys).orderBy("_day")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    swept = (
+        per_day.withColumn("_active", F.sum("_delta").over(so_far))
+        .withColumn("_before", F.coalesce(F.lag("_active").over(w), F.lit(0)))
+        .withColumn("_opens", ((F.col("_before") == 0) & (F.col("_active") > 0)).cast("int"))
+        .withColumn("_island", F.sum("_opens").over(so_far))
     )
-    return numbered.groupBy(*keys, "_island").agg(
-        F.min(start).alias(start), F.max(end).alias(end)
+    return swept.groupBy(*keys, "_island").agg(
+        F.min(F.when(F.col("_opens") == 1, F.col("_day"))).alias(start),
+        F.date_sub(F.max(F.when(F.col("_active") == 0, F.col("_day"))), 1).alias(end),
     ).drop("_island")
 
 
