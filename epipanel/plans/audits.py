@@ -117,11 +117,12 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (location, date) with more than one record: all records, distinct records (NaN equal to
     NaN), distinct publication times and the first and last of them.
 
-    Records are partitioned once by (location, date); grouping on every column (to collapse exact
-    copies) and then on (location, date) both reuse that partitioning, so the job shuffles once.
-    A (location, date) pair holds only its own records and revisions, so no partition is hot.
+    Records are first grouped on every column with map-side partial aggregation, so exact copies
+    collapse before any shuffle: even a pair whose copies make up a large share of all records
+    ships at most one row per distinct record and task. The second aggregate then works on
+    distinct records only.
     """
-    cases = read_case_reports(spark, data_dir).repartition("location", "date")
+    cases = read_case_reports(spark, data_dir)
     distinct_records = cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_day = distinct_records.groupBy("location", "date").agg(
         F.sum("_n").alias("n_records"),
