@@ -297,3 +297,21 @@ def test_command_line_lists_every_job_with_a_description():
     jobs = cli._jobs()
     assert len(jobs) > 70
     assert all((job.__doc__ or "").strip() for job in jobs.values())
+
+
+def test_mentions_takes_search_text_literally_and_ignores_case(spark):
+    from epipanel.functions.predicates import matches, mentions
+
+    names = ["MasksMandatory", "FacemaskAdvice", "MASKS", "Mask_50%", "Maskless", "StayHomeOrder"]
+    df = spark.createDataFrame([(n,) for n in names], "m string")
+    assert [r.m for r in df.where(mentions("m", "mask")).collect()] == names[:5]
+    assert [r.m for r in df.where(mentions("m", "_50%")).collect()] == ["Mask_50%"]
+    assert [r.m for r in df.where(mentions("m", "%")).collect()] == ["Mask_50%"]
+    assert [r.m for r in df.where(matches("m", "Mask|mask")).collect()] == ["MasksMandatory", "FacemaskAdvice", "Mask_50%", "Maskless"]
+
+
+def test_coverage_and_merging_of_no_intervals(spark):
+    empty = spark.createDataFrame([], "g string, entity string, s date, e date")
+    assert coverage(empty, ["g"], "entity", "s", "e").count() == 0
+    assert merge_overlaps(empty, ["g", "entity"], "s", "e").count() == 0
+    assert consecutive_periods(empty.select("g", F.col("s").alias("date")), ["g"]).count() == 0
