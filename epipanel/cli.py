@@ -38,7 +38,8 @@ def _jobs() -> dict[str, Job]:
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     for name in streaming.__all__:
-        found[name] = getattr(streaming, name)
+        if name.startswith("stream_"):
+            found[name] = getattr(streaming, name)
     return found
 
 

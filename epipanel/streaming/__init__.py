@@ -1,14 +1,26 @@
 """Structured Streaming jobs that keep the case panel, continent totals, crossing alerts and the
-mobility table current as new files of records land."""
+mobility table current as new files of records land.
+
+Each job comes in two forms: ``start_*`` returns the running query (pass ``available_now=False``
+and a ``processing_time`` to keep it running), and ``stream_*`` runs until it has caught up with
+the files present and returns the table it maintains.
+"""
 
 from epipanel.streaming.cases import (
+    start_case_reports_stream,
+    start_continent_totals_stream,
+    start_crossing_alerts_stream,
     stream_case_reports,
     stream_continent_daily_totals,
     stream_first_crossing_alerts,
 )
-from epipanel.streaming.mobility import stream_mobility_reports
+from epipanel.streaming.mobility import start_mobility_stream, stream_mobility_reports
 
 __all__ = [
+    "start_case_reports_stream",
+    "start_continent_totals_stream",
+    "start_crossing_alerts_stream",
+    "start_mobility_stream",
     "stream_case_reports",
     "stream_continent_daily_totals",
     "stream_first_crossing_alerts",
