@@ -277,30 +277,47 @@ pairs AS (
     SELECT p.location AS country, p.new_cases AS x, CAST(t.workplaces AS DOUBLE) AS y
     FROM case_panel p JOIN typed t ON t.country_region = p.location AND t.date = p.date
     WHERE t.level = 0 AND p.new_cases IS NOT NULL AND t.workplaces IS NOT NULL
+),
+sums AS (
+    SELECT country, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy,
+           sum(x * y) AS sxy
+    FROM pairs GROUP BY country HAVING count(*) >= 3
 )
-SELECT country, count(*) AS n_pairs,
-       CASE WHEN var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS correlation
-FROM pairs GROUP BY country HAVING count(*) >= 3
+SELECT country, n AS n_pairs,
+       CASE WHEN (n * sxx - sx * sx) * (n * syy - sy * sy) > 0
+            THEN (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) END AS correlation
+FROM sums
 """
 
 
 def cases_mobility_correlation(spark: SparkSession, data_dir: str, min_pairs: int = 3) -> DataFrame:
     """Pearson correlation of daily new cases with national workplace mobility, per country with at
-    least ``min_pairs`` days holding both; NULL when either side is constant."""
+    least ``min_pairs`` days holding both; NULL when either side is constant.
+
+    Computed from per-country sums (n, sums of x, y, x*x, y*y, x*y), which aggregate partially
+    before the shuffle. Both measures are whole numbers, so the sums are exact and the result
+    depends only on the final division and square root, not on the order rows were summed in.
+    """
     panel = load_panel(spark, data_dir).where(F.col("new_cases").isNotNull()).select(
-        F.col("location").alias("country"), "date", "new_cases"
+        F.col("location").alias("country"), "date", F.col("new_cases").alias("x")
     )
     national = load_mobility(spark, data_dir).where((F.col("level") == 0) & F.col("workplaces").isNotNull())
     pairs = panel.join(
-        national.select(F.col("country_region").alias("country"), "date", "workplaces"), ["country", "date"]
-    )
-    stats = pairs.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.corr("new_cases", F.col("workplaces").cast("double")).alias("_r"),
+        national.select(F.col("country_region").alias("country"), "date", F.col("workplaces").cast("double").alias("y")),
+        ["country", "date"],
     )
-    return stats.where(F.col("n_pairs") >= min_pairs).select(
-        "country", "n_pairs", F.when(~F.isnan("_r"), F.col("_r")).alias("correlation")
+    sums = pairs.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
     )
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    spread = (n * F.col("sxx") - sx * sx) * (n * F.col("syy") - sy * sy)
+    r = F.when(spread > 0, (n * F.col("sxy") - sx * sy) / F.sqrt(spread))
+    return sums.where(n >= min_pairs).select("country", n.alias("n_pairs"), r.alias("correlation"))
 
 
 MOBILITY_SINCE_FIRST_CROSSING_SQL = f"""
