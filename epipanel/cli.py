@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and write its result.
 
     python -m epipanel second_wave /data/2020 --out /warehouse/results/second_wave
+    python -m epipanel second_wave /data/2020 --param days=8 --param threshold=100
     python -m epipanel --list
 
 Jobs that maintain tables (ingestion, merges, streams) write those tables themselves; ``--out``
@@ -43,6 +44,21 @@ def _jobs() -> dict[str, Job]:
     return found
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``name=value`` with the value read as an int, a float, a boolean or else text."""
+    name, sep, raw = text.partition("=")
+    if not sep or not name:
+        raise ValueError(f"expected NAME=VALUE, got {text!r}")
+    if raw.lower() in ("true", "false"):
+        return name, raw.lower() == "true"
+    for kind in (int, float):
+        try:
+            return name, kind(raw)
+        except ValueError:
+            pass
+    return name, raw
+
+
 def build_session(app_name: str = "epipanel") -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     for key, value in RECOMMENDED_SETTINGS.items():
@@ -55,6 +71,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables")
     parser.add_argument("--out", help="write the result here as Parquet; the path must not exist yet")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="keyword argument of the job (numbers are parsed, true/false become booleans)",
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = _jobs()
@@ -64,8 +84,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.data_dir:
         parser.error("give a job from --list and a data folder")
+    params = dict(parse_param(p) for p in args.param)
     spark = build_session(f"epipanel-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

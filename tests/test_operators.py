@@ -315,3 +315,14 @@ def test_coverage_and_merging_of_no_intervals(spark):
     assert coverage(empty, ["g"], "entity", "s", "e").count() == 0
     assert merge_overlaps(empty, ["g", "entity"], "s", "e").count() == 0
     assert consecutive_periods(empty.select("g", F.col("s").alias("date")), ["g"]).count() == 0
+
+
+def test_command_line_parameters_are_typed():
+    from epipanel.cli import parse_param
+
+    assert parse_param("days=8") == ("days", 8)
+    assert parse_param("threshold=20000.5") == ("threshold", 20000.5)
+    assert parse_param("null_as_zero=true") == ("null_as_zero", True)
+    assert parse_param("anchor=last_run") == ("anchor", "last_run")
+    with pytest.raises(ValueError):
+        parse_param("days")
