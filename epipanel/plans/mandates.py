@@ -553,6 +553,40 @@ def mandate_coverage_share(
     )
 
 
+MEASURE_OVERLAP_DAYS_SQL = f"""
+WITH {_ALL_MEASURES_SQL},
+first_days AS (SELECT DISTINCT country, date FROM covered WHERE response_measure = 'MasksMandatory'),
+second_days AS (SELECT DISTINCT country, date FROM covered WHERE response_measure = 'StayHomeOrder')
+SELECT f.country, count(*) AS n_days, min(f.date) AS first_day, max(f.date) AS last_day
+FROM first_days f JOIN second_days s ON s.country = f.country AND s.date = f.date
+GROUP BY 1
+"""
+
+
+def measure_overlap_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "MasksMandatory",
+    second: str = "StayHomeOrder",
+    open_end: str | dt.date = DEFAULT_OPEN_END,
+) -> DataFrame:
+    """Per country (exact name text), the days on which both ``first`` and ``second`` were in
+    force: how many, and the first and last of them. Open ends close on ``open_end``.
+
+    Each measure's intervals are merged per country and expanded to distinct days (at most one row
+    per country and calendar day), and the two day sets are joined on (country, day).
+    """
+    intervals = measure_intervals(spark, data_dir, open_end).where(F.col("response_measure").isin(first, second))
+    islands = merge_overlaps(intervals, ["country", "response_measure"], "date_start", "date_end")
+    days = expand_intervals(islands, "date_start", "date_end", "date")
+    firsts = days.where(F.col("response_measure") == first).select("country", "date")
+    seconds = days.where(F.col("response_measure") == second).select("country", "date")
+    both = firsts.join(seconds, ["country", "date"])
+    return both.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("date").alias("first_day"), F.max("date").alias("last_day")
+    )
+
+
 # The jobs of this module that run as ``(spark, data_dir)``.
 JOBS = (
     "countries_with_mask_measure",
@@ -573,6 +607,7 @@ JOBS = (
     "cases_per_measure_interval",
     "mandate_to_crossing_lead_time",
     "mandate_coverage_share",
+    "measure_overlap_days",
     "stage_mask_mandates",
     "build_mandate_calendar",
 )

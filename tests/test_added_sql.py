@@ -14,6 +14,7 @@ PAIRS = [
     (mobility.mobility_around_mandate_end, mobility.MOBILITY_AROUND_MANDATE_END_SQL),
     (audits.reporting_gap_runs, audits.REPORTING_GAP_RUNS_SQL),
     (mandates.mandate_coverage_share, mandates.MANDATE_COVERAGE_SHARE_SQL),
+    (mandates.measure_overlap_days, mandates.MEASURE_OVERLAP_DAYS_SQL),
 ]
 
 
