@@ -2,6 +2,7 @@
 
     python -m epipanel second_wave /data/2020 --out /warehouse/results/second_wave
     python -m epipanel second_wave /data/2020 --param days=8 --param threshold=100
+    python -m epipanel locations_above_on_date /data/2020 --param continents=Africa,Europe
     python -m epipanel --list
 
 Jobs that maintain tables (ingestion, merges, streams) write those tables themselves; ``--out``
@@ -45,10 +46,13 @@ def _jobs() -> dict[str, Job]:
 
 
 def parse_param(text: str) -> tuple[str, object]:
-    """``name=value`` with the value read as an int, a float, a boolean or else text."""
+    """``name=value`` with the value read as an int, a float, a boolean or else text. Several values
+    separated by commas make a list, and so does one value with a comma after it."""
     name, sep, raw = text.partition("=")
     if not sep or not name:
         raise ValueError(f"expected NAME=VALUE, got {text!r}")
+    if "," in raw:
+        return name, [parse_param(f"{name}={value}")[1] for value in raw.split(",") if value]
     if raw.lower() in ("true", "false"):
         return name, raw.lower() == "true"
     for kind in (int, float):

@@ -16,8 +16,15 @@ WAREHOUSE_CONF = "spark.epipanel.warehouse"
 
 def warehouse_root(spark: SparkSession) -> str:
     """Base folder for the tables the jobs write."""
-    root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    root = (spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and is_default_warehouse(root):
+        raise ValueError(f"{root} is on the driver's own disk: set spark.sql.warehouse.dir to a folder all machines share")
+    return root
+
+
+def is_default_warehouse(root: str) -> bool:
+    """Whether a folder is the one that Spark makes up in the driver's working directory."""
+    return root.startswith(("file:", "/")) and root.endswith("/spark-warehouse")
 
 
 def source_tag(source: str) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number as text: an optional sign, then digits, nothing else.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # An ISO calendar date as text.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,6 +36,11 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(c != "", c)
 
 
+def trim_blanks(c: str | Column) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.regexp_replace(_col(c), r"^[\s\u00a0]+|[\s\u00a0]+\z", "")
+
+
 def whole_number(c: str | Column) -> Column:
     """Text holding a whole number (optional sign) as an int; NULL, "", NA, other text or overflow give NULL."""
     c = _col(c)

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.cleaning import trim_blanks
 from epipanel.functions.dates import utc_day
 from epipanel.operators.relational import exclude
 from epipanel.operators.streaks import with_running_sum
@@ -176,7 +177,7 @@ FROM names n WHERE n.name NOT IN (SELECT location FROM locations)
 
 def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response and mobility country names that equal no case-report location byte for byte, each
-    with the location it equals after trimming spaces and ignoring letter case, if any."""
+    with the location it equals after trimming white space and ignoring letter case, if any."""
     locations = read_case_reports(spark, data_dir).select("location").distinct()
     names = (
         read_response_measures(spark, data_dir)
@@ -189,11 +190,11 @@ def unmatched_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     unmatched = exclude(names, locations, {"name": "location"})
-    folded = locations.groupBy(F.lower(F.trim("location")).alias("_fold")).agg(
+    folded = locations.groupBy(F.lower(trim_blanks("location")).alias("_fold")).agg(
         F.min("location").alias("close_match")
     )
     return (
-        unmatched.withColumn("_fold", F.lower(F.trim("name")))
+        unmatched.withColumn("_fold", F.lower(trim_blanks("name")))
         .join(folded, "_fold", "left")
         .select("source", "name", "close_match")
     )

@@ -89,9 +89,10 @@ def locations_above_in_period(
     )
 
 
-def locations_above_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asian or European locations with more than 10 total cases on 2020-04-01."""
-    return locations_above_in_period(spark, data_dir)
+def locations_above_on_date(spark: SparkSession, data_dir: str, **criteria) -> DataFrame:
+    """Asian or European locations with more than 10 total cases on 2020-04-01. ``criteria`` replace
+    these, as in ``locations_above_in_period``."""
+    return locations_above_in_period(spark, data_dir, **criteria)
 
 
 LOCATIONS_ABOVE_THROUGH_NEXT_DAY_SQL = f"""

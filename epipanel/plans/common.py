@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +22,27 @@ DEFAULT_OPEN_END = dt.date(2020, 8, 1)
 
 
 # When "true", analyses read the case panel table that ``ingest_case_reports`` wrote for the same
-# data folder (if it exists) instead of choosing current records from the raw reports again.
+# data folder instead of choosing current records from the raw reports again.
 STORED_PANEL_CONF = "spark.epipanel.storedPanel"
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_panel(
+    spark: SparkSession, data_dir: str, of_days: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The case panel: the current, cleaned record per (location, date).
 
     By default it is computed from the raw reports (one shuffle of all records). With
     ``spark.epipanel.storedPanel=true`` the stored panel is read instead, so a team that ingests
     once pays for that shuffle once; keeping the table current is then the ingestion's job.
+    ``of_days`` may leave out whole days. It is applied before current records are chosen, which it
+    can't change, since a day is part of their key.
     """
     if spark.conf.get(STORED_PANEL_CONF, "false").lower() == "true":
         path = table_location(spark, "case_panel", source=data_dir)
-        if table_exists(spark, path, CASE_PANEL):
-            return read_written(spark, path, CASE_PANEL).select(*CASE_REPORTS.fieldNames())
-    return case_panel(read_case_reports(spark, data_dir))
+        if not table_exists(spark, path, CASE_PANEL):
+            raise FileNotFoundError(f"{STORED_PANEL_CONF} is set, but {path} holds no panel: run ingest_case_reports")
+        return of_days(read_written(spark, path, CASE_PANEL).select(*CASE_REPORTS.fieldNames()))
+    return case_panel(of_days(read_case_reports(spark, data_dir)))
 
 
 def continent_locations(spark: SparkSession, data_dir: str, continent: str) -> DataFrame:

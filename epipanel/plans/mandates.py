@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,14 +226,16 @@ def cases_during_peak(
     """Daily new cases of ``continents`` on each peak mask-mandate day; with ``span``, on every day
     from the first peak day to the last."""
     peak = peak_mandate_days(spark, data_dir).select("date")
-    panel = load_panel(spark, data_dir).where(F.col("continent").isin(list(continents)))
-    if span:
-        # One row of bounds: broadcasting it is bounded whatever the input size.
-        bounds = peak.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-        days = panel.join(F.broadcast(bounds), F.col("date").between(F.col("_lo"), F.col("_hi")))
-    else:
-        days = restrict_to(panel, peak, ["date"])
-    return days.groupBy("continent", "date").agg(F.sum("new_cases").alias("new_cases"))
+    # One row of bounds: broadcasting it is bounded whatever the input size.
+    bounds = F.broadcast(peak.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")))
+
+    def of_peak(rows: DataFrame) -> DataFrame:
+        if span:
+            return rows.join(bounds, F.col("date").between(F.col("_lo"), F.col("_hi"))).select(*rows.columns)
+        return restrict_to(rows, peak, ["date"])
+
+    panel = load_panel(spark, data_dir, of_peak).where(F.col("continent").isin(list(continents)))
+    return panel.groupBy("continent", "date").agg(F.sum("new_cases").alias("new_cases"))
 
 
 CASES_ACROSS_PEAK_SPAN_SQL = f"""
@@ -587,8 +589,86 @@ def measure_overlap_days(
     )
 
 
+# --- growth around the end of mandates --------------------------------------------------------
+
+_WEEKS = range(-3, 4)
+
+EXCESS_GROWTH_AFTER_MANDATE_END_SQL = f"""
+WITH {CASE_PANEL_SQL},
+intervals AS (
+    SELECT DISTINCT country, date_end = 'NA' AS open,
+           CASE WHEN regexp_full_match(date_start, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date_start AS DATE) END AS s,
+           CASE WHEN date_end = 'NA' THEN DATE '2020-08-01'
+                WHEN regexp_full_match(date_end, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date_end AS DATE) END AS e
+    FROM response_measures
+    WHERE response_measure = 'MasksMandatory' AND country IN (SELECT location FROM case_reports)
+),
+ends AS (
+    SELECT DISTINCT country, e FROM intervals i WHERE NOT open AND e >= s
+      AND NOT EXISTS (FROM intervals n WHERE n.country = i.country AND n.e >= n.s AND i.e + 1 BETWEEN n.s AND n.e)
+),
+levels AS (
+    SELECT country, e,
+           {", ".join(f"avg(CASE WHEN date BETWEEN e + {7 * k - 6} AND e + {7 * k} THEN new_cases END) AS w{k + 3}" for k in _WEEKS)}
+    FROM ends LEFT JOIN case_panel ON location = country AND date BETWEEN e - 27 AND e + 21 GROUP BY 1, 2
+),
+growth AS (
+    SELECT country, e, {", ".join(f"CASE WHEN w{k - 1} > 0 THEN w{k} / w{k - 1} - 1 END AS g{k}" for k in range(1, 7))} FROM levels
+)
+SELECT country, e AS mandate_end, (g1 + g2 + g3) / 3 AS growth_before, (g4 + g5 + g6) / 3 AS growth_after,
+       (g4 + g5 + g6) / 3 - (g1 + g2 + g3) / 3 AS excess_growth
+FROM growth
+"""
+
+
+def excess_growth_after_mandate_end(
+    spark: SparkSession, data_dir: str, measure: str = "MasksMandatory", open_end: str | dt.date = DEFAULT_OPEN_END
+) -> DataFrame:
+    """Whether case growth picked up when a mandate ended: mean weekly growth over the three weeks after
+    each end against the three weeks up to it.
+
+    A mandate ends on the last day of a closed interval, unless another interval of the country covers
+    the next day. A week's level is its mean daily new cases; growth is NULL where a level is missing or
+    the one before is not positive, and a mean of three is NULL if one of them is."""
+    raw = read_response_measures(spark, data_dir).where(F.col("response_measure") == measure)
+    raw = restrict_to(raw, read_case_reports(spark, data_dir).select("location"), {"country": "location"})
+    typed = typed_intervals(raw.withColumn("still_open", F.col("date_end") == "NA"), open_end=open_end)
+    intervals = typed.where(F.col("date_end") >= F.col("date_start"))
+    following = intervals.select(F.col("country").alias("_country"), F.col("date_start").alias("_from"), F.col("date_end").alias("_to"))
+    ends = (
+        intervals.where(~F.col("still_open"))
+        .select("country", F.col("date_end").alias("mandate_end"))
+        .distinct()
+        .join(
+            following,
+            (F.col("country") == F.col("_country")) & F.date_add("mandate_end", 1).between(F.col("_from"), F.col("_to")),
+            "left_anti",
+        )
+    )
+    panel = load_panel(spark, data_dir).select("location", "date", "new_cases")
+    near = F.col("date").between(F.date_sub("mandate_end", 27), F.date_add("mandate_end", 21))
+    week = F.floor((F.datediff("date", "mandate_end") - 1) / 7) + 1
+    levels = (
+        ends.join(panel, (F.col("location") == F.col("country")) & near, "left")
+        .groupBy("country", "mandate_end")
+        .agg(*[F.avg(F.when(week == k, F.col("new_cases"))).alias(f"_{k}") for k in _WEEKS])
+    )
+
+    def mean_growth(weeks: range) -> Column:
+        growth = [F.when(F.col(f"_{k - 1}") > 0, F.col(f"_{k}") / F.col(f"_{k - 1}") - 1) for k in weeks]
+        return (growth[0] + growth[1] + growth[2]) / 3
+
+    return levels.select(
+        "country",
+        "mandate_end",
+        mean_growth(range(-2, 1)).alias("growth_before"),
+        mean_growth(range(1, 4)).alias("growth_after"),
+    ).withColumn("excess_growth", F.col("growth_after") - F.col("growth_before"))
+
+
 # The jobs of this module that run as ``(spark, data_dir)``.
 JOBS = (
+    "excess_growth_after_mandate_end",
     "countries_with_mask_measure",
     "countries_with_mask_measure_anywhere",
     "countries_with_mask_measure_case_sensitive",

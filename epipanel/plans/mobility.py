@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.cleaning import int_or_default, whole_number
@@ -246,18 +246,26 @@ DISTINCT_RSD = 0.005
 
 
 def approx_median_mobility_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median of each category per country over all areas and days (rank error at
-    most 1/1000 of the count), with the exact number of usable values."""
+    """Median of each category per country over all areas and days, with the number of usable values.
+
+    Changes are whole percentages, so a country has few different ones. Counting these first leaves
+    little to sort, and the median is exact: the lower of the two middle values of an even number."""
     typed = load_mobility(spark, data_dir)
-    aggs = []
-    for c in CATEGORIES:
-        aggs += [
-            F.percentile_approx(c, 0.5, QUANTILE_ACCURACY).alias(f"{c}_median"),
-            F.count(c).alias(f"{c}_n"),
-        ]
-    wide = typed.groupBy("country_region").agg(*aggs)
-    long = long_by_category(wide, ["country_region"], {"median_change": "{c}_median", "n_values": "{c}_n"})
-    return long.where(F.col("n_values") > 0)
+    values = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("change")) for c in CATEGORIES])
+    counts = (
+        typed.select("country_region", F.inline(values))
+        .where(F.col("change").isNotNull())
+        .groupBy("country_region", "category", "change")
+        .agg(F.count("*").alias("n"))
+    )
+    group = Window.partitionBy("country_region", "category")
+    ranked = counts.withColumn("up_to", F.sum("n").over(group.orderBy("change"))).withColumn(
+        "n_values", F.sum("n").over(group)
+    )
+    middle = ranked.where(2 * F.col("up_to") >= F.col("n_values"))
+    return middle.groupBy("country_region", "category").agg(
+        F.min("change").alias("median_change"), F.first("n_values").alias("n_values")
+    )
 
 
 def approx_distinct_areas_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from epipanel.sources.writers import (
     append_table,
     materialize,
     read_written,
-    replace_partitions,
     table_exists,
 )
 
@@ -27,7 +26,6 @@ __all__ = [
     "read_response_measures",
     "read_table",
     "read_written",
-    "replace_partitions",
     "stream_raw",
     "table_exists",
 ]

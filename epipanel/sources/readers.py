@@ -7,7 +7,6 @@ Catalyst prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,24 +75,12 @@ def stream_raw(
     """A raw table read as a stream of Parquet files.
 
     With ``file_filter`` (a glob on file names) the stream watches ``folder`` for matching files.
-    Without it, the table's usual place is watched: ``<folder>/<name>.parquet`` when that is a folder
-    of part files, else the files named ``<name>.parquet`` landing in ``folder``.
+    Without it, it watches the table's usual place, ``<folder>/<name>.parquet``, whether that is a
+    file or a folder of part files, and whether or not anything is there yet.
     """
-    source, pattern = folder, file_filter
-    if pattern is None:
-        source, pattern = _table_source(spark, folder, name)
-    reader = spark.readStream.schema(RAW_TABLES[name]).option("pathGlobFilter", pattern)
+    # As a pattern, the place may be missing when the stream starts.
+    source = f"{raw_path(folder, name)[:-1]}[t]" if file_filter is None else folder
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("pathGlobFilter", file_filter or "*.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
-
-
-def _table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    path = raw_path(folder, name)
-    try:
-        files = spark.read.schema(RAW_TABLES[name]).parquet(path).inputFiles()
-    except AnalysisException:
-        return folder, f"{name}.parquet"
-    if files and all(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
-        return path, "*.parquet"
-    return folder, f"{name}.parquet"

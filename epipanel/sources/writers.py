@@ -1,8 +1,7 @@
 """Writing work tables.
 
-Tables are Parquet folders. Rewrites that read the table they replace first cut the lineage with
-``DataFrame.checkpoint`` into the session's shared checkpoint folder, so an executor lost half way
-recomputes from the checkpoint and never from files that are being replaced.
+Tables are Parquet folders. Results that several later steps read are written once to the session's
+shared checkpoint folder with ``cut_lineage``, so a lost executor costs no recomputation of them.
 """
 
 from __future__ import annotations
@@ -49,18 +48,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the shared checkpoint folder and returns a DataFrame reading it back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrites only the partitions of ``path`` that ``df`` holds rows for.
-
-    ``df`` may read the table it replaces; the lineage is cut first.
-    """
-    cut_lineage(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *partition_by
-    ).parquet(path)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrites the whole table at ``path``; ``df`` may read the table it replaces."""
-    materialize(cut_lineage(df), path, mode="overwrite", partition_by=partition_by)

@@ -15,6 +15,7 @@ PAIRS = [
     (audits.reporting_gap_runs, audits.REPORTING_GAP_RUNS_SQL),
     (mandates.mandate_coverage_share, mandates.MANDATE_COVERAGE_SHARE_SQL),
     (mandates.measure_overlap_days, mandates.MEASURE_OVERLAP_DAYS_SQL),
+    (mandates.excess_growth_after_mandate_end, mandates.EXCESS_GROWTH_AFTER_MANDATE_END_SQL),
 ]
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from epipanel.config import table_location
 from epipanel.operators.current import PANEL_KEY, clean_case_records, with_month
-from epipanel.operators.merge import upsert_latest
+from epipanel.operators.merge import read_latest, upsert_latest
 from epipanel.plans import ingest
 from epipanel.schemas import CASE_PANEL
 from epipanel.sources.readers import read_case_reports
-from epipanel.sources.writers import read_written
 from tests.conftest import assert_same_rows, run_sql
 
 PAIRS = [
@@ -35,18 +34,18 @@ def test_merge_again_changes_nothing(spark, odd_dir):
     raw = read_case_reports(spark, odd_dir)
     later = with_month(clean_case_records(raw.where(F.col("reported_at") >= F.lit("2020-07-01").cast("timestamp"))))
     upsert_latest(later, path, CASE_PANEL, PANEL_KEY, "reported_at", "month")
-    again = read_written(spark, path, CASE_PANEL).select(*first[0].asDict().keys()).collect()
+    again = read_latest(spark, path, CASE_PANEL, PANEL_KEY, "reported_at").select(*first[0].asDict().keys()).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
 
 
 def test_older_records_never_replace_newer(spark, odd_dir):
     ingest.merge_case_revisions(spark, odd_dir)
     path = table_location(spark, "case_panel_merged", source=odd_dir)
-    before = read_written(spark, path, CASE_PANEL).collect()
+    before = read_latest(spark, path, CASE_PANEL, PANEL_KEY, "reported_at").collect()
     # Merging the whole input (older records included) must keep exactly the same winners.
     everything = with_month(clean_case_records(read_case_reports(spark, odd_dir)))
     upsert_latest(everything, path, CASE_PANEL, PANEL_KEY, "reported_at", "month")
-    after = read_written(spark, path, CASE_PANEL).collect()
+    after = read_latest(spark, path, CASE_PANEL, PANEL_KEY, "reported_at").collect()
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
 
 
@@ -60,13 +59,34 @@ def test_quarantine_holds_every_row_that_cannot_form_an_interval(spark, odd_dir)
     assert kept + quarantined.count() == distinct_rows
 
 
-def test_panel_table_holds_one_file_per_month(spark, small_dir):
-    ingest.ingest_case_reports(spark, small_dir)
+def test_large_months_are_written_by_several_tasks(spark, small_dir):
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        ingest.ingest_case_reports(spark, small_dir)
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
     path = table_location(spark, "case_panel", source=small_dir)
     files = [r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()]
-    assert all("/month=" in f for f in files)
     months = {f.split("/month=")[1].split("/")[0] for f in files}
-    assert len(files) == len(months)
+    assert len(files) > len(months) == 12
+
+
+def test_analyses_refuse_a_stored_panel_that_is_missing(spark, tmp_path):
+    from epipanel.plans import cases
+
+    spark.conf.set("spark.epipanel.storedPanel", "true")
+    try:
+        with pytest.raises(FileNotFoundError):
+            cases.monthly_cases_global(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.epipanel.storedPanel")
 
 
 @pytest.mark.parametrize(

@@ -326,3 +326,29 @@ def test_command_line_parameters_are_typed():
     assert parse_param("anchor=last_run") == ("anchor", "last_run")
     with pytest.raises(ValueError):
         parse_param("days")
+
+
+def test_numbers_and_dates_are_read_strictly(spark):
+    from epipanel.functions.cleaning import iso_date, trim_blanks, whole_number
+
+    # Made-up texts for the test.
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-3",), ("1 2",), ("\t12",)], "t string")
+    assert [r[0] for r in rows.select(whole_number("t")).collect()] == [12, None, -3, None, None]
+    dates = spark.createDataFrame([("2020-01-01",), ("2020-01-01\n",)], "t string")
+    assert [r[0] is None for r in dates.select(iso_date("t")).collect()] == [False, True]
+    names = spark.createDataFrame([("\tNew  Land \n",)], "t string")
+    assert names.select(trim_blanks("t")).first()[0] == "New  Land"
+
+
+def test_a_made_up_warehouse_is_recognised():
+    from epipanel.config import is_default_warehouse
+
+    assert is_default_warehouse("file:/home/me/spark-warehouse")
+    assert not is_default_warehouse("hdfs://store/spark-warehouse") and not is_default_warehouse("/shared/tables")
+
+
+def test_command_line_values_make_lists():
+    from epipanel.cli import parse_param
+
+    assert parse_param("continents=Africa,Europe") == ("continents", ["Africa", "Europe"])
+    assert parse_param("days=8") == ("days", 8) and parse_param("days=8,") == ("days", [8])
