@@ -156,8 +156,9 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """For each document its ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``, the smallest
-    ``doc_id`` among all documents reached over links of at most ``distance`` differing bits.
+    """For each document its ``doc_id``, ``text_hash`` and ``fingerprint``, and its group: all documents
+    reached over links of at most ``distance`` differing bits. ``root`` is the group's smallest fingerprint
+    and ``component_id`` its smallest ``doc_id``.
 
     Missing and blank texts have the fingerprint 0 and are linked like any other. Equal fingerprints
     are handled once, however many documents share them. ``component_id`` is NULL only for a group
@@ -171,18 +172,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
         lowest.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     )
     components = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    ids = grouped.join(components, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    ids = grouped.join(components, "root").select("fingerprint", "root", "component_id")
+    return prints.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group: the one whose id is smallest, and of rows with that
     same id the one with the smallest text hash. A group without ids keeps one document too."""
     groups = near_duplicate_groups(docs, shingle, distance)
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("_"), F.hex("fingerprint")))
-    keep = groups.groupBy(group.alias("group")).agg(
-        F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("text_hash").alias("text_hash"))).alias("first")
-    )
+    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("text_hash").alias("text_hash"))
+    keep = groups.groupBy("root").agg(F.min(place).alias("first"))
     row, kept = free_name(docs, "_row"), free_name(docs, "_kept_row")
     chosen = keep.select(F.struct("first.doc_id", "first.text_hash").alias(kept))
     return (
