@@ -234,6 +234,10 @@ def main_text(html: str | None, path: list[str] | None = None, fixed: list[str]
     return "\n\n".join(b for b in blocks if b not in (fixed or ()))
 
 
+#: Parts into which the pages of each host are dealt, since one host may have a large share of all pages.
+HOST_PARTS = 64
+
+
 def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
     """Adds the main ``text`` to each page, a row with ``page_id``, ``url`` and ``html``.
 
@@ -263,8 +267,13 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
 
     wrappers = map_batches(drawn, learn, "host string, path array<string>, fixed array<string>")
     wrapper = free_name(held, "_wrapper")
-    known = wrappers.select(F.col("host").alias(f"{wrapper}_host"), F.struct("path", "fixed").alias(wrapper))
-    joined = hosted.join(known, F.col(host) == F.col(f"{wrapper}_host"), "left").select(*held.columns, wrapper)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    known = wrappers.withColumn("part", parts).select(
+        F.struct("host", "part").alias(f"{wrapper}_of"), F.struct("path", "fixed").alias(wrapper)
+    )
+    part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int")
+    of_page = F.struct(F.col(host).alias("host"), part.alias("part"))
+    joined = hosted.join(known, of_page == F.col(f"{wrapper}_of"), "left").select(*held.columns, wrapper)
 
     columns = held.columns
 
