@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 
 #: Words that a worker remembers; at about 200 bytes each this bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Python's ``split`` takes these for blanks, tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
