@@ -8,8 +8,9 @@ from functools import cache
 
 import numpy as np
 
-#: Words that a worker remembers; at about 200 bytes each this bounds its memory.
+#: Words that a worker remembers, and the longest of them: at about 200 bytes each this bounds its memory.
 REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 64
 #: Python's ``split`` takes these for blanks, tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -38,7 +39,8 @@ class WordIds(dict):
             ids = self[word.lower()]
         else:
             ids = self.encode(word)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 
