@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole number as text: an optional sign, then digits, nothing else.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # An ISO calendar date as text.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -44,7 +42,10 @@ def trim_blanks(c: str | Column) -> Column:
 def whole_number(c: str | Column) -> Column:
     """Text holding a whole number (optional sign) as an int; NULL, "", NA, other text or overflow give NULL."""
     c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), c.try_cast("int"))
+    # The cast alone would accept white space around the number. Text from "+" up to ":" begins with a
+    # sign, a digit or one of ",./", which the cast refuses. This is cheaper than a regular expression.
+    unpadded = (c >= "+") & (c < ":") & F.substring(c, -1, 1).between("0", "9")
+    return F.when(unpadded, c.try_cast("int"))
 
 
 def int_or_default(c: str | Column, default: int = 0) -> Column:

@@ -332,8 +332,9 @@ def test_numbers_and_dates_are_read_strictly(spark):
     from epipanel.functions.cleaning import iso_date, trim_blanks, whole_number
 
     # Made-up texts for the test.
-    rows = spark.createDataFrame([("12",), ("12\n",), ("-3",), ("1 2",), ("\t12",)], "t string")
-    assert [r[0] for r in rows.select(whole_number("t")).collect()] == [12, None, -3, None, None]
+    texts = ["12", "12\n", "-3", "1 2", "\t12", "12\x7f", "/12", ".5", ",1", "-", "\uff11\uff12"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(whole_number("t")).collect()] == [12, None, -3] + [None] * 8
     dates = spark.createDataFrame([("2020-01-01",), ("2020-01-01\n",)], "t string")
     assert [r[0] is None for r in dates.select(iso_date("t")).collect()] == [False, True]
     names = spark.createDataFrame([("\tNew  Land \n",)], "t string")
