@@ -22,6 +22,8 @@ from epipanel.llm.tokens import text_encoder, tokenizer_path
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: Ids that are packed together; bounds a task's memory.
 BLOCK_IDS = 1 << 22
+#: Words that a worker remembers: fewer than usual, as it also holds a block.
+REMEMBERED_WORDS = 500_000
 
 
 def balanced_places(
@@ -72,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = text_encoder(tokenizer, REMEMBERED_WORDS), np.array([end_id], dtype="<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
         block: list[tuple[int | None, bytes]] = []
         held = 0

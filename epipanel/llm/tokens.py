@@ -8,8 +8,7 @@ from functools import cache
 
 import numpy as np
 
-#: Words that a worker remembers, and the longest of them: at about 200 bytes each this bounds its memory.
-REMEMBERED_WORDS = 500_000
+#: The longest word that a worker remembers; each takes about 200 bytes.
 LONGEST_REMEMBERED = 64
 #: Python's ``split`` takes these for blanks, tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -45,11 +44,11 @@ class WordIds(dict):
 
 
 @cache
-def text_encoder(path: str) -> Callable[[str | None], bytes]:
+def text_encoder(path: str, remembered: int = 1_000_000) -> Callable[[str | None], bytes]:
     """Encodes a text as the ids that the tokenizer at ``path`` gives it, without special tokens.
 
     For tokenizers that ignore letter case and drop the white space between words, so that each word
-    can be encoded by itself. Workers keep the words they have seen from one task to the next.
+    can be encoded by itself. Workers keep up to about ``remembered`` words from one task to the next.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -66,7 +65,7 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
             return b""
         if any(c in text for c in SEPARATORS):
             return encode(text)
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > remembered:
             known.clear()
         return b"".join(map(known.__getitem__, text.split()))
 
