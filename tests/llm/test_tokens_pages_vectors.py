@@ -25,6 +25,14 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(2)
 
 
+def test_letters_and_marks_encode_like_whole_texts():
+    encode, tokenizer = text_encoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    letters = [f"a{chr(c)}b" for c in range(0x80, 0x3000) if chr(c).isalpha()]
+    marks = ["<|ENDOFTEXT|> a<|endoftext|>. b<|endoftext|>,x", "don't. it'S, (x'll) \"he''s\"", "e\u0301 \u0301e 12.,3 4$$$ [x]] #a#"]
+    for text in [*letters, *marks]:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_words_encode_like_whole_texts(encoded):
     encode = text_encoder(tokenizer_path())
     assert [encode(text) + b"\1\0\0\0" for text in TEXTS] == encoded
