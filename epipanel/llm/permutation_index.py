@@ -9,6 +9,7 @@ that of every vector met. The vectors ranked best are then compared by their tru
 from __future__ import annotations
 
 import math
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,20 @@ def is_usable(vector: Column) -> Column:
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` distinct vectors, from a sample of eight times as many drawn by a hash of the id."""
+    """Up to ``count`` distinct vectors, from a sample of eight times as many drawn by a hash of the id.
+
+    Each pivot is the sampled vector farthest from those before it. So a large group of near copies gets
+    few of them, and the orders tell all other vectors apart. Only vectors of the commonest length take part.
+    """
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(8 * count).collect()
-    distinct = list(dict.fromkeys(tuple(row[0]) for row in rows))
-    return np.array(distinct[:count], dtype=np.float32)
+    length = mode(len(row[0]) for row in rows)
+    sample = np.array([row[0] for row in rows if len(row[0]) == length], dtype=np.float64)
+    chosen = [0]
+    apart = ((sample - sample[0]) ** 2).sum(axis=1)
+    while len(chosen) < count and apart.max() > 0:
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+    return sample[chosen].astype(np.float32)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:

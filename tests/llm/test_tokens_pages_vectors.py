@@ -140,3 +140,13 @@ def test_neighbours_match_brute_force(spark):
     few = permutation_index.nearest_neighbours(df.where("vec_id < 4"), df.where("vec_id < 4"))
     assert few.count() == 12
     assert permutation_index.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_pivots_are_spread_over_a_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    common = rng.normal(size=8)
+    rows = [(i, (common + rng.normal(size=8) / 1000 if i % 2 else rng.normal(size=8)).tolist()) for i in range(200)]
+    df = spark.createDataFrame([*rows, (200, [1.0, 2.0])], "vec_id long, embedding array<float>")
+    pivots = permutation_index.choose_pivots(df, 40)
+    assert pivots.shape == (40, 8)
+    assert (np.abs(pivots - common).max(axis=1) < 0.01).sum() <= 1
