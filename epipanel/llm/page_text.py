@@ -1,17 +1,18 @@
 """The main text of web pages, by wrappers learnt from pages of the same host.
 
 Pages of a host come from one template. Aligning the element trees of a few of them by simple tree
-matching shows which parts stay the same, which are template, and where the text varies, which is the
-slot for content. A host's wrapper is the path to the element that holds this text, and the sentences
-inside it that every page repeats. It is learnt from a bounded number of pages and then applied to all.
+matching shows which texts every page repeats in the same place: these are template, all others are
+content. A host's wrapper is the list of template texts with their places. It is learnt from a bounded
+number of pages and then applied to all. Whatever those few pages did not show to be template is kept.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -113,21 +114,28 @@ def page_tree(html: str | None) -> Element:
     return builder.root
 
 
-def text_blocks(element: Element) -> list[str]:
-    """The texts under an element, one for each block, white space made single. Asides are left out."""
-    blocks, parts = [], []
+def inner_place(place: int, element: Element) -> int:
+    """The place in a block element: a checksum of its key and those of the block elements around it."""
+    return crc32(f"/{element.key}".encode(), place)
+
+
+def text_blocks(element: Element, place: int = 0) -> list[tuple[int, str]]:
+    """The texts under an element, which is at ``place``: one for each block, after the block's own place,
+    white space made single. Asides are left out."""
+    blocks, parts, places = [], [], [place]
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            blocks.append(text)
+            blocks.append((places[-1], text))
 
     waiting: list[Element | str | None] = [element]
     while waiting:
         node = waiting.pop()
         if node is None:
             end_block()
+            places.pop()
         elif isinstance(node, str):
             parts.append(node)
         elif node.tag == "br":
@@ -135,6 +143,7 @@ def text_blocks(element: Element) -> list[str]:
         elif not node.is_aside:
             if node.tag in BLOCKS:
                 end_block()
+                places.append(inner_place(places[-1], node))
                 waiting.append(None)
             waiting.extend(reversed(node.children))
     end_block()
@@ -143,29 +152,33 @@ def text_blocks(element: Element) -> list[str]:
 
 @dataclass
 class Region:
-    """Part of a template: neighbouring elements with the same key, taken as one. ``texts`` has what each
-    aligned page says there itself, outside the regions below."""
+    """Part of a template: neighbouring elements with the same key, taken as one. ``texts`` has the blocks
+    that each aligned page has there itself, outside the regions below."""
 
     key: str
-    count: int
-    texts: list[tuple[str, ...]]
+    texts: list[tuple[tuple[int, str], ...]]
     below: list[Region]
 
 
-def page_region(elements: list[Element]) -> Region:
-    """The region of neighbouring elements with the same key."""
+def page_region(elements: list[Element], place: int = 0) -> Region:
+    """The region of neighbouring elements with the same key, with ``place`` in them."""
     runs: list[list[Element]] = []
-    own: list[str] = []
-    for child in (child for element in elements for child in element.children):
-        if isinstance(child, str) or child.tag not in BLOCKS:
-            text = " ".join(text_blocks(Element("", "", children=[child])))
-            own += [text] if text else []
-        elif not child.is_aside:
-            if runs and runs[-1][0].key == child.key:
-                runs[-1].append(child)
-            else:
-                runs.append([child])
-    return Region(elements[0].key, len(elements), [tuple(own)], [page_region(run) for run in runs])
+    own: list[tuple[int, str]] = []
+    for element in elements:
+        inline: list[Element | str] = []
+        for child in element.children:
+            if isinstance(child, str) or child.tag not in BLOCKS:
+                inline.append(child)
+            elif not child.is_aside:
+                own += text_blocks(Element("", "", children=inline), place)
+                inline = []
+                if runs and runs[-1][0].key == child.key:
+                    runs[-1].append(child)
+                else:
+                    runs.append([child])
+        own += text_blocks(Element("", "", children=inline), place)
+    below = [page_region(run, inner_place(place, run[0])) for run in runs]
+    return Region(elements[0].key, [tuple(own)], below)
 
 
 def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]:
@@ -186,52 +199,34 @@ def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]
     return best[-1][0] + 1, [(a, b), *best[-1][1]]
 
 
-def learn_wrapper(pages: list[str]) -> dict[str, list[str]]:
-    """The wrapper of a host's pages: the ``path`` of keys to the element with the content, and the
-    ``fixed`` blocks in it that are template.
+def learn_wrapper(pages: list[str]) -> list[tuple[int, str]]:
+    """The wrapper of a host's pages: the blocks that are template, each as its place and text.
 
-    The path descends as long as one element has nearly all of the text that varies. Text counts as
-    fixed only if at least four different pages have it, in the same place, and most text around it
-    varies. Without two different pages nothing can be aligned: the path is empty.
+    A text is template only if at least four different pages were aligned and all have it in the same
+    place. If such text is a third of the pages or more, they may be copies of one article, and nothing
+    is taken as template.
     """
-    trees = [page_region([page_tree(html)]) for html in dict.fromkeys(pages)]
-    if len(trees) < 2:
-        return {"path": [], "fixed": []}
-    template = trees[0]
-    for other in trees[1:]:
+    trees = [page_tree(html) for html in dict.fromkeys(pages)]
+    if len(trees) < 4:
+        return []
+    template, *others = [page_region([tree]) for tree in trees]
+    for other in others:
         for ours, theirs in match_trees(template, other)[1]:
             ours.texts += theirs.texts
-            ours.count = max(ours.count, theirs.count)
-
-    def varying(region: Region) -> int:
-        own = sum(len(text) for texts in region.texts for text in texts) if len(set(region.texts)) > 1 else 0
-        return own + sum(map(varying, region.below))
-
-    def fixed(region: Region) -> list[str]:
-        same = len(region.texts) == len(trees) >= 4 and len(set(region.texts)) == 1
-        return [*(region.texts[0] if same else ()), *(text for r in region.below for text in fixed(r))]
-
-    path, region, total = [], template, varying(template)
-    while total:
-        inner = max(region.below, key=varying, default=None)
-        if inner is None or inner.count > 1 or varying(inner) < 0.95 * total:
-            break
-        path.append(inner.key)
-        region = inner
-    repeated = fixed(region)
-    return {"path": path, "fixed": repeated if 2 * len(trees) * sum(map(len, repeated)) < total else []}
-
-
-def main_text(html: str | None, path: list[str] | None = None, fixed: list[str] | None = None) -> str:
-    """The blocks of a page's content, joined by blank lines. A page that lacks the wrapper's path, or
-    has no text there, gives all text outside its asides."""
-    page = content = page_tree(html)
-    for key in path or ():
-        content = next((c for c in content.children if isinstance(c, Element) and c.key == key), None)
-        if content is None:
-            break
-    blocks = (text_blocks(content) if content else []) or text_blocks(page)
-    return "\n\n".join(b for b in blocks if b not in (fixed or ()))
+
+    def repeated(region: Region) -> list[tuple[int, str]]:
+        same = len(region.texts) == len(trees) and len(set(region.texts)) == 1
+        return [*(region.texts[0] if same else ()), *(block for r in region.below for block in repeated(r))]
+
+    found = repeated(template)
+    written = sum(len(text) for tree in trees for _, text in text_blocks(tree))
+    return found if 3 * len(trees) * sum(len(text) for _, text in found) < written else []
+
+
+def main_text(html: str | None, template: Iterable[tuple[int, str]] = ()) -> str:
+    """The blocks of a page outside its asides, without those of the host's template, joined by blank lines."""
+    known = set(template)
+    return "\n\n".join(block[1] for block in text_blocks(page_tree(html)) if block not in known)
 
 
 #: Parts into which the pages of each host are dealt, since one host may have a large share of all pages.
@@ -261,15 +256,16 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wrappers = [learn_wrapper(html.as_py()) for html in batch.column("pages")]
-            keys = {name: pa.array([w[name] for w in wrappers], pa.list_(pa.string())) for name in ("path", "fixed")}
-            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), **keys})
+            learnt = [learn_wrapper(html.as_py()) for html in batch.column("pages")]
+            blocks = [[{"place": place, "text": text} for place, text in template] for template in learnt]
+            template = pa.array(blocks, pa.list_(pa.struct({"place": pa.int64(), "text": pa.string()})))
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "template": template})
 
-    wrappers = map_batches(drawn, learn, "host string, path array<string>, fixed array<string>")
+    wrappers = map_batches(drawn, learn, "host string, template array<struct<place: bigint, text: string>>")
     wrapper = free_name(held, "_wrapper")
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
     known = wrappers.withColumn("part", parts).select(
-        F.struct("host", "part").alias(f"{wrapper}_of"), F.struct("path", "fixed").alias(wrapper)
+        F.struct("host", "part").alias(f"{wrapper}_of"), F.col("template").alias(wrapper)
     )
     part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int")
     of_page = F.struct(F.col(host).alias("host"), part.alias("part"))
@@ -279,8 +275,8 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (w.as_py() or {} for w in batch.column(wrapper))
-            texts = pa.array([main_text(html.as_py(), **w) for html, w in zip(batch.column("html"), found)], pa.string())
+            known = ([(b["place"], b["text"]) for b in template.as_py() or ()] for template in batch.column(wrapper))
+            texts = pa.array([main_text(html.as_py(), t) for html, t in zip(batch.column("html"), known)], pa.string())
             yield pa.record_batch([*batch.select(columns).columns, texts], [*columns, "text"])
 
     schema = joined.drop(wrapper).withColumn("text", F.lit("")).schema

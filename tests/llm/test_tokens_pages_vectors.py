@@ -117,6 +117,24 @@ def test_pages_give_their_article(spark):
     assert page_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def host_texts(spark, bodies: list[str]) -> list[list[str]]:
+    """The blocks of text found in made-up pages of one host."""
+    html = "<html><body><nav>Home</nav>{}<footer>End</footer></body></html>"
+    rows = [(i, f"https://a.example/{i}", html.format(body)) for i, body in enumerate(bodies)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text.split("\n\n") for r in found.orderBy("page_id").collect()]
+
+
+def test_articles_stay_if_their_class_differs_from_page_to_page(spark):
+    bodies = [f'<h1>Title {i}</h1><article class="post-{i} post"><p>Text {i}</p></article>' for i in range(8)]
+    assert host_texts(spark, bodies) == [[f"Title {i}", f"Text {i}"] for i in range(8)]
+
+
+def test_articles_stay_if_pages_are_copies_but_for_the_title(spark):
+    bodies = [f"<h1>Title {i}</h1><article><p>The same long story.</p></article>" for i in range(8)]
+    assert host_texts(spark, bodies) == [[f"Title {i}", "The same long story."] for i in range(8)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
