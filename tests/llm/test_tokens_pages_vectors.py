@@ -135,6 +135,14 @@ def test_articles_stay_if_pages_are_copies_but_for_the_title(spark):
     assert host_texts(spark, bodies) == [[f"Title {i}", "The same long story."] for i in range(8)]
 
 
+def test_pages_unlike_the_others_of_their_host_stay_whole(spark):
+    bodies = [f"<section><p>Text {i}</p></section>" for i in range(40)]
+    for i in range(0, 40, 10):
+        bodies[i] += f"<div>Between {i}</div><section><p>More {i}</p></section>"
+    texts = host_texts(spark, bodies)
+    assert texts == [[f"Text {i}", *([f"Between {i}", f"More {i}"] if i % 10 == 0 else [])] for i in range(40)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
