@@ -143,6 +143,15 @@ def test_pages_unlike_the_others_of_their_host_stay_whole(spark):
     assert texts == [[f"Text {i}", *([f"Between {i}", f"More {i}"] if i % 10 == 0 else [])] for i in range(40)]
 
 
+def test_titles_and_leads_beside_long_texts_stay(spark):
+    long = [" ".join([f"text {i}"] * 200) for i in range(8)]
+    bodies = [
+        f'<article><h1>Title {i}</h1><p class="lead">Lead {i}</p><div class="entry-content"><p>{long[i]}</p></div></article>'
+        for i in range(8)
+    ]
+    assert host_texts(spark, bodies) == [[f"Title {i}", f"Lead {i}", long[i]] for i in range(8)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
