@@ -23,17 +23,20 @@ from epipanel.llm.common import free_name, map_batches, read_corpus_table
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
 ASIDE = set(
-    "script style noscript template head nav footer aside form button select option textarea label dialog "
+    "script style noscript template head nav footer aside button select option textarea label dialog "
     "svg math canvas iframe object audio video map menu".split()
 )
-ASIDE_ROLES = set("navigation banner contentinfo complementary search form dialog alert".split())
-#: Words in a class or id that mark an element as something other than the article.
+ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert".split())
+#: Words in a class or id that hint at something other than the article, as a form does. They also stand on
+#: elements around the article, such as "has-sidebar", so what the element holds decides.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar footer cookie cookies consent gdpr notice notices notification popup modal "
     "newsletter subscribe subscription signup login share sharing social related recommended comment comments "
     "disqus replies respond pagination pager widget toolbar masthead".split()
 )
+#: Elements that are no asides whatever their class or id says.
+NEVER_ASIDE = set("html body article main h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin a text block of their own. The others are part of the text around them.
 BLOCKS = set(
     "html body main article section header hgroup div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead "
@@ -56,11 +59,14 @@ SCOPES = set("html body table ul ol dl article section div main td th".split())
 
 @dataclass
 class Element:
-    """An element with its texts and elements in page order. ``key`` is what it is aligned by."""
+    """An element with its texts and elements in page order. ``key`` is what it is aligned by. One that
+    ``may_be_aside`` is judged by what it holds when the page is complete."""
 
     tag: str
     key: str
     is_aside: bool = False
+    may_be_aside: bool = False
+    is_article: bool = False
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -84,12 +90,17 @@ class TreeBuilder(HTMLParser):
         is_aside = (
             tag in ASIDE
             or (tag == "header" and not any(e.tag in ("article", "main") for e in self.open))
-            or (tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words))
             or given.get("role", "").lower() in ASIDE_ROLES
             or "hidden" in given
             or given.get("aria-hidden") == "true"
         )
-        element = Element(tag, f"{tag}.{given.get('class', '').strip().lower()}", is_aside)
+        may_be_aside = tag not in NEVER_ASIDE and (
+            tag == "form" or given.get("role", "").lower() == "form" or not ASIDE_WORDS.isdisjoint(words)
+        )
+        # Comments of readers are often article elements too.
+        is_article = tag in ("article", "main") and "comment" not in words
+        key = f"{tag}.{given.get('class', '').strip().lower()}"
+        element = Element(tag, key, is_aside, may_be_aside and not is_aside, is_article)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -111,9 +122,48 @@ def page_tree(html: str | None) -> Element:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    judge_asides(builder.root)
     return builder.root
 
 
+def judge_asides(page: Element) -> None:
+    """Decides which elements that may be asides are. Those around an article are not. Beside an article,
+    as a list of comments is, all others are. Elsewhere asides never hold most of the text: neither one
+    of them, nor all together, as where a site builder calls each paragraph a widget."""
+    judged: list[tuple[Element, int, int, int, int]] = []
+    written = articles = around = within = 0
+    waiting: list[Element | str | tuple[Element, int, int]] = [page]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            written += len(node.strip())
+        elif isinstance(node, tuple):
+            element, written_before, articles_before = node
+            around -= element.is_article
+            within -= element.is_article and element.tag == "article"
+            if element.may_be_aside:
+                judged.append((element, written - written_before, articles - articles_before, around, within))
+        elif not node.is_aside:
+            waiting.append((node, written, articles))
+            waiting.extend(reversed(node.children))
+            articles += node.is_article
+            around += node.is_article
+            within += node.is_article and node.tag == "article"
+    unsure = []
+    for element, inside, held, outer, in_article in judged:
+        is_beside = not in_article and articles > held + outer
+        element.is_aside = not held and (is_beside or 2 * inside <= written)
+        if element.is_aside and not is_beside:
+            unsure.append(element)
+    if unsure:
+        left = text_length(page)
+        for element in unsure:
+            element.is_aside = False
+        if text_length(page) <= 2 * left:
+            for element in unsure:
+                element.is_aside = True
+
+
 def inner_place(place: int, element: Element) -> int:
     """The place in a block element: a checksum of its key and those of the block elements around it."""
     return crc32(f"/{element.key}".encode(), place)
@@ -150,6 +200,10 @@ def text_blocks(element: Element, place: int = 0) -> list[tuple[int, str]]:
     return blocks
 
 
+def text_length(element: Element) -> int:
+    return sum(len(text) for _, text in text_blocks(element))
+
+
 @dataclass
 class Region:
     """Part of a template: neighbouring elements with the same key, taken as one. ``texts`` has the blocks
@@ -219,7 +273,7 @@ def learn_wrapper(pages: list[str]) -> list[tuple[int, str]]:
         return [*(region.texts[0] if same else ()), *(block for r in region.below for block in repeated(r))]
 
     found = repeated(template)
-    written = sum(len(text) for tree in trees for _, text in text_blocks(tree))
+    written = sum(map(text_length, trees))
     return found if 3 * len(trees) * sum(len(text) for _, text in found) < written else []
 
 

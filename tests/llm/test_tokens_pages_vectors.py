@@ -152,6 +152,31 @@ def test_titles_and_leads_beside_long_texts_stay(spark):
     assert host_texts(spark, bodies) == [[f"Title {i}", f"Lead {i}", long[i]] for i in range(8)]
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="has-sidebar"><article>{}</article><div class="sidebar">Aside</div></div>',
+        '<div id="page" class="layout no-sidebar"><div>{}</div><div class="sidebar">Aside</div></div>',
+        '<form id="all" role="form"><div>{}</div><label>Aside</label><form class="search">Aside</form></form>',
+        '<main><h1></h1>{}</main><ol class="comments"><li><article class="comment">' + "Aside " * 99 + "</article></ol>",
+    ],
+)
+def test_words_and_forms_around_an_article_do_not_hide_it(around):
+    # Made-up pages.
+    article = '<h2 id="related-work">Related work</h2><p>What others found.</p><h2 id="social-effects">Effects</h2>'
+    assert page_text.main_text(around.format(article)) == "Related work\n\nWhat others found.\n\nEffects"
+
+
+def test_asides_never_make_up_most_of_a_page():
+    # Made-up pages: each paragraph in a widget, alone and in an article beside another one.
+    widgets = "".join(f'<div class="site-widget"><p>Part {i}</p></div>' for i in range(5))
+    parts = [f"Part {i}" for i in range(5)]
+    assert page_text.main_text(f"{widgets}<p>End</p>").split("\n\n") == [*parts, "End"]
+    assert page_text.main_text(f"<article>{widgets}</article><article>More</article>").split("\n\n") == [*parts, "More"]
+    share = '<article><p>A text of some length.</p><div class="share">Share</div></article>'
+    assert page_text.main_text(f'{share}<div class="comments">{"Nice! " * 50}</div>') == "A text of some length."
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
