@@ -13,6 +13,9 @@ applies it to a whole table of a data folder:
 - ``sharding``: shards of bounded size from a growing hash directory
 - ``page_text``: the main text of web pages
 - ``quality_rules``: a ledger of rule failures, and policies over it
+- ``ranked_search``: the documents that best match a text, through vectors ordered by length
+- ``token_counts``: token counts of documents, without the tokens
+- ``conversation_repair``: the cheapest edits that make damaged conversations sound
 
 Documents are rows with ``doc_id``, ``text`` and any further columns, which operators carry along.
 """

@@ -35,9 +35,11 @@ def share_library(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``df.mapInArrow``, for functions that use this library."""
+    """``df.mapInArrow``, for functions that use this library. Spark can't pass column names with dots or
+    backticks to a function, so such columns come under other names."""
     share_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    names = [free_name(df, f"_{i}") if "." in c or "`" in c else c for i, c in enumerate(df.columns)]
+    return df.toDF(*names).mapInArrow(function, schema)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,6 +59,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0))
 
 
+def column(name: str) -> Column:
+    """The column called exactly ``name``, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}
