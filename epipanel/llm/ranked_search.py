@@ -7,7 +7,7 @@ vector can't reach the item's k-th best score so far. Inside a bucket, the item'
 documents worth a look, and a bound on the terms left out drops most of those. The others are scored
 exactly, in whole numbers.
 
-The k-th best scores start from the longest vectors of all and rise as a task goes through its buckets.
+The k-th best scores start from a few thousand vectors and rise as a task goes through its buckets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epipanel.llm.common import map_batches, read_corpus_table
 from epipanel.sources.writers import cut_lineage
@@ -31,7 +30,13 @@ TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(2
 #: Bounds are computed in floating point; this much more than covers their rounding.
 SLACK = 1 + 1e-9
 
+#: How many vectors give the first bounds.
+FIRST_VECTORS = 4096
+
 VECTORS = "doc_id long, n_terms long, terms array<int>, counts array<long>"
+IMPACT_VECTORS = pa.schema(
+    [("doc_id", pa.int64()), ("terms", pa.list_(pa.int32())), ("impacts", pa.list_(pa.int64())), ("length", pa.float64())]
+)
 
 
 def text_terms(text: bytes, size: int = 1_000_000) -> Iterator[list[bytes]]:
@@ -183,9 +188,9 @@ def search_block(documents: DataFrame, items: dict[int, set[bytes]], k: int) ->
                 bucket.search(item, weight_of)
         return asked
 
-    # The longest vectors of all give every item its first bound. Their number is fixed.
-    longest = lengths.orderBy(F.desc("length"), "doc_id").limit(4096).toArrow()
-    least = [item.least for item in best(iter(longest.combine_chunks().to_batches()), [1] * len(item_ids))]
+    # Any vectors give every item a first bound; Spark reads no more partitions than it needs for them.
+    some = pa.RecordBatch.from_pylist([row.asDict() for row in lengths.take(FIRST_VECTORS)], IMPACT_VECTORS)
+    least = [item.least for item in best(iter([some]), [1] * len(item_ids))]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item in best(batches, least):
