@@ -8,6 +8,7 @@ else under Spark's own ``spark.sql.warehouse.dir``; checkpoints go under the clu
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,12 @@ def stream_checkpoint(spark: SparkSession, name: str, source: str) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     root = configured.rstrip("/") if configured else f"{warehouse_root(spark)}/_checkpoints"
     return f"{root}/streams/{name}/{source_tag(source)}"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Lets Python workers import this library from where the driver has it."""
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

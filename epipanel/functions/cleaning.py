@@ -35,8 +35,13 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def trim_blanks(c: str | Column) -> Column:
-    """The text without white space of any kind at either end."""
-    return F.regexp_replace(_col(c), r"^[\s\u00a0]+|[\s\u00a0]+\z", "")
+    """The text without white space of any kind, Unicode's included, at either end."""
+    return F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
+
+
+def folded_name(c: str | Column) -> Column:
+    """A name as it compares when letter case and white space around it don't count."""
+    return F.lower(trim_blanks(c))
 
 
 def whole_number(c: str | Column) -> Column:

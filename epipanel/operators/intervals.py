@@ -79,6 +79,32 @@ def merge_overlaps(df: DataFrame, keys: list[str], start: str, end: str) -> Data
     ).drop("_island")
 
 
+def periods_by_set(
+    df: DataFrame, keys: list[str], member: str, start: str, end: str, members: str = "members"
+) -> DataFrame:
+    """The successive periods in which the same set of members was in force.
+
+    Returns ``keys + [period_start, period_end, members]``: one row for each longest stretch of days on which
+    a key's set is the same and not empty. ``members`` is sorted. Repeated, overlapping and adjoining
+    intervals of one member count as one; inverted and open ones cover nothing.
+
+    The set can only change where an island of some member begins or ends. A key therefore has at most one
+    period per boundary day, and each period is joined with the islands that cover its first day.
+    """
+    islands = merge_overlaps(df, [*keys, member], start, end)
+    boundaries = islands.select(
+        *keys, F.explode(F.array(F.col(start), F.date_add(F.col(end), 1))).alias("period_start")
+    ).distinct()
+    w = Window.partitionBy(*keys).orderBy("period_start")
+    periods = boundaries.withColumn("period_end", F.date_sub(F.lead("period_start").over(w), 1))
+    matched = [periods[k].eqNullSafe(islands[k]) for k in keys]
+    return (
+        periods.join(islands, [*matched, F.col("period_start").between(islands[start], islands[end])])
+        .groupBy(*[periods[k] for k in keys], "period_start", "period_end")
+        .agg(F.array_sort(F.collect_list(member)).alias(members))
+    )
+
+
 def coverage(
     intervals: DataFrame,
     groups: list[str],
