@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import epipanel
+from epipanel.config import share_library
 from epipanel.sources.readers import raw_path
 
 #: The blank characters between words: the space, and U+0009 to U+000D.
@@ -23,15 +22,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(raw_path(data_dir, name))
 
 
-def share_library(spark: SparkSession) -> None:
-    """Lets Python workers import this library from where the driver has it."""
-    home = os.path.dirname(os.path.dirname(os.path.abspath(epipanel.__file__)))
-    environment = spark.sparkContext.environment
-    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
-
-
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import read_corpus_table, share_library
+from epipanel.config import share_library
+from epipanel.llm.common import read_corpus_table
 
 FOUND = "query_id long, vec_id long, distance double"
 
