@@ -151,11 +151,14 @@ def country_sums(batches, n_days: int, n_measures: int):
             sums = country.column(f"{category}_sum").to_numpy().astype(float)
             if not counts.any():
                 continue
-            design = np.hstack([np.eye(len(days)), in_force])
-            weighted = design.T * counts
-            observed = weighted.sum(axis=1)
-            products = weighted @ design - np.outer(observed, observed) / counts.sum()
-            values = design.T @ sums - observed * sums.sum() / counts.sum()
+            n, weighted = len(days), in_force * counts[:, None]
+            observed = np.append(counts, weighted.sum(axis=0))
+            products = np.outer(observed, -observed / counts.sum())
+            products[np.arange(n), np.arange(n)] += counts
+            products[:n, n:] += weighted
+            products[n:, :n] += weighted.T
+            products[n:, n:] += in_force.T @ weighted
+            values = np.append(sums, in_force.T @ sums) - observed * sums.sum() / counts.sum()
             total[np.ix_(places, places)] += products
             total[places, size] += values
             total[places, size + 1] += observed
@@ -177,11 +180,25 @@ def country_sums(batches, n_days: int, n_measures: int):
             )
 
 
+def as_matrix(rows: pa.Table) -> np.ndarray:
+    """The products of all rows, one row each."""
+    return rows.column("products").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def added_rows(rows: pa.Table) -> pa.Table:
+    """The sum of the rows of each place, over all tasks."""
+    places, row_of = np.unique(rows.column("place").to_numpy(), return_inverse=True)
+    matrix = as_matrix(rows)
+    total = np.zeros((len(places), matrix.shape[1]))
+    np.add.at(total, row_of, matrix)
+    return pa.table({"category": [rows.column("category")[0].as_py()] * len(places), "place": places, "products": list(total)})
+
+
 def solved_effects(rows: pa.Table, n_days: int, names: list[str]) -> pa.Table:
     """The effects of all measures on one category, from its normal equations. Effects that the observations
     don't determine are null."""
     order = np.argsort(rows.column("place").to_numpy())
-    matrix = np.vstack(rows.column("products").to_pylist())[order]
+    matrix = as_matrix(rows)[order]
     products, values, counts = matrix[:, :-2], matrix[:, -2], matrix[:, -1]
     spread = products.diagonal()
     varies = np.flatnonzero(spread > NEGLIGIBLE * np.maximum(counts, 1))
@@ -236,11 +253,8 @@ def measure_effects(mobility: DataFrame, periods: DataFrame, names: list[str]) -
         .mapInArrow(lambda batches: country_sums(batches, n_days, len(names)), NORMAL_ROWS)
     )
 
-    def added(rows: pa.Table) -> pa.Table:
-        total = np.vstack(rows.column("products").to_pylist()).sum(axis=0)
-        return rows.slice(0, 1).set_column(2, "products", pa.array([total]))
-
-    sums = parts.groupBy("category", "place").applyInArrow(added, NORMAL_ROWS)
+    # A few rows at a time, so that no task needs the sums of all others.
+    sums = parts.groupBy("category", F.floor(F.col("place") / 16)).applyInArrow(added_rows, NORMAL_ROWS)
     effects = sums.groupBy("category").applyInArrow(
         lambda rows: solved_effects(rows, n_days, names),
         "category string, response_measure string, effect double, n_in_force bigint",
