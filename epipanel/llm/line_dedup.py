@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import free_name, let, read_corpus_table, row_key
+from epipanel.llm.common import column, free_name, let, read_corpus_table, row_key
 
 WINDOW = 3
 
@@ -40,20 +40,29 @@ def window_hashes(text: Column, size: int = WINDOW) -> Column:
     return let(filled_lines(text), hashes)
 
 
-def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """For each document with repeats, its ``row`` key and the numbers ``starts`` of the windows that
-    occurred before. Documents count in the order of ``doc_id``, those without one first."""
-    windows = docs.select(row_key().alias("row"), F.posexplode(window_hashes(F.col("text"), size)).alias("start", "h"))
-    windows = windows.select("row", "start", "h.h1", "h.h2")
-    place = F.struct("row", "start")
-    firsts = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    recurring = firsts.where(F.col("first") != F.col("last")).select("h1", "h2", "first")
-    return (
-        windows.join(recurring, ["h1", "h2"])
-        .where(place != F.col("first"))
-        .groupBy("row")
-        .agg(F.collect_set("start").alias("starts"))
+def window_count(text: Column, size: int = WINDOW) -> Column:
+    """How many windows ``window_hashes`` finds in a text."""
+    filled = F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r][^\n]*")), F.lit(0))
+    return F.greatest(filled - (size - 1), F.least(filled, F.lit(1)))
+
+
+def new_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+    """For each document that holds anything new, its ``row`` key and the numbers ``starts`` of the windows
+    that did not occur before. Documents count in the order of ``doc_id``, those without one first.
+
+    Windows are counted where they lie before they meet, so a passage that every document has costs no more
+    than one row per task.
+    """
+    # The key goes into the list of windows. Beside it, Spark would hash the whole text again for each one.
+    windows = let(
+        row_key(),
+        lambda row: F.transform(
+            window_hashes(F.col("text"), size),
+            lambda h, i: F.struct(h["h1"].alias("h1"), h["h2"].alias("h2"), F.struct(row.alias("row"), i.alias("start")).alias("place")),
+        ),
     )
+    firsts = docs.select(F.inline(windows)).groupBy("h1", "h2").agg(F.min("place").alias("first"))
+    return firsts.groupBy("first.row").agg(F.collect_list("first.start").alias("starts"))
 
 
 def without_windows(text: Column, starts: Column, size: int = WINDOW) -> Column:
@@ -87,19 +96,25 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, removed: str |
     """``docs`` with repeated passages cut from ``text``; the first occurrence of each stays.
 
     All rows stay, a document that held nothing new with an empty text. With ``removed``, a column of
-    that name tells how many lines with words went. Missing and blank texts pass unchanged. Rows equal
+    that name, which replaces any there, tells how many lines with words went. Missing and blank texts pass unchanged. Rows equal
     in id and text are copies of one document and all stay alike.
     """
     row, other, starts = (free_name(docs, c) for c in ("_row", "_other", "_starts"))
-    repeats = repeated_windows(docs, size).select(F.col("row").alias(other), F.col("starts").alias(starts))
+    fresh = new_windows(docs, size).select(F.col("row").alias(other), F.col("starts").alias(starts))
+    seen = F.when(F.col(starts).isNull(), F.array().cast("array<int>")).otherwise(F.col(starts))
+    # The windows that are not new, or NULL where all are.
+    repeats = let(
+        window_count(F.col("text"), size),
+        lambda n: F.when(n > F.size(seen), F.array_except(F.sequence(F.lit(0), n - 1), seen)),
+    )
+    joined = docs.withColumn(row, row_key()).join(fresh, F.col(row) == F.col(other), "left").withColumn(starts, repeats)
     cut = F.when(F.col(starts).isNull(), F.col("text")).otherwise(without_windows(F.col("text"), F.col(starts), size))
-    joined = docs.withColumn(row, row_key()).join(repeats, F.col(row) == F.col(other), "left")
-    columns = [cut.alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    columns = [cut.alias(c) if c == "text" else column(c) for c in docs.columns]
     if removed is None:
         return joined.select(*columns)
     kept = free_name(docs, "_kept")
     lost = F.size(filled_lines(F.col("text"))) - F.size(filled_lines(F.col(kept)))
-    columns = [F.col(kept).alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    columns = [F.col(kept).alias(c) if c == "text" else column(c) for c in docs.columns if c.lower() != removed.lower()]
     return joined.withColumn(kept, cut).select(*columns, F.when(F.col(starts).isNull(), 0).otherwise(lost).alias(removed))
 
 

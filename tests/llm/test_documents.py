@@ -106,6 +106,18 @@ def test_repeated_passages_go_after_their_first_occurrence(spark, docs, no_docs)
     assert line_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_line_dedup_hashes_a_text_once(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc", "x")], "doc_id long, text string, `meta.lang` string")
+    assert line_dedup.remove_repeated_passages(docs, removed="Meta.Lang").columns == ["doc_id", "text", "Meta.Lang"]
+    plan = line_dedup.new_windows(docs)._jdf.queryExecution().optimizedPlan().toString()
+    hashing = [line for line in plan.splitlines() if "xxhash64(text" in line]
+    assert len(hashing) == 1 and "Generate" in hashing[0], plan
+    # Made-up text of many lines, the last quarter a repeat.
+    long = "\n".join(f"line {i % 60_000}" for i in range(80_000))
+    row = line_dedup.remove_repeated_passages(spark.createDataFrame([(1, long)], "doc_id long, text string"), removed="gone").first()
+    assert (row.gone, row.text) == (20_000, "\n".join(f"line {i}" for i in range(60_000)))
+
+
 def fingerprint(text):
     lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
     words = WORD.findall(lowered)
