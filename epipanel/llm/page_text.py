@@ -1,9 +1,12 @@
 """The main text of web pages, by wrappers learnt from pages of the same host.
 
 Pages of a host come from one template. Aligning the element trees of a few of them by simple tree
-matching shows which texts every page repeats in the same place: these are template, all others are
-content. A host's wrapper is the list of template texts with their places. It is learnt from a bounded
-number of pages and then applied to all. Whatever those few pages did not show to be template is kept.
+matching shows what they have in common. Texts that all of them repeat in the same place are template. So
+are elements that hold no article, such as a box of adverts, whose texts differ from page to page: what such
+an element is, the aligned pages settle together. Everything else is content.
+
+A host's wrapper is the list of these texts and elements with their places. It is learnt from a bounded
+number of pages and then applied to all. Places that those few pages did not show are judged page by page.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ ASIDE_WORDS = set(
 )
 #: Elements that are no asides whatever their class or id says.
 NEVER_ASIDE = set("html body article main h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin a text block of their own. The others are part of the text around them.
 BLOCKS = set(
     "html body main article section header hgroup div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead "
@@ -59,11 +63,12 @@ SCOPES = set("html body table ul ol dl article section div main td th".split())
 
 @dataclass
 class Element:
-    """An element with its texts and elements in page order. ``key`` is what it is aligned by. One that
-    ``may_be_aside`` is judged by what it holds when the page is complete."""
+    """An element with its texts and elements in page order. ``key`` is what it is aligned by, ``place`` a
+    checksum of its key and those around it. One that ``may_be_aside`` is judged when the page is complete."""
 
     tag: str
     key: str
+    place: int = 0
     is_aside: bool = False
     may_be_aside: bool = False
     is_article: bool = False
@@ -100,7 +105,8 @@ class TreeBuilder(HTMLParser):
         # Comments of readers are often article elements too.
         is_article = tag in ("article", "main") and "comment" not in words
         key = f"{tag}.{given.get('class', '').strip().lower()}"
-        element = Element(tag, key, is_aside, may_be_aside and not is_aside, is_article)
+        place = crc32(f"/{key}".encode(), self.open[-1].place)
+        element = Element(tag, key, place, is_aside, may_be_aside and not is_aside, is_article)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -117,19 +123,37 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that never ends takes the rest of the page, as in browsers."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Sections such as ``<![if]>`` are comments up to the next ``>``, as in browsers."""
+        if self.rawdata.startswith("<![", i):
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+        return super().parse_html_declaration(i)
+
+
+#: What a wrapper knows of a place: a text that is template there, or without one, whether the element there
+#: is an aside.
+Known = tuple[int, str | None, bool]
 
-def page_tree(html: str | None) -> Element:
+
+def page_tree(html: str | None, wrapper: Iterable[Known] = ()) -> Element:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    judge_asides(builder.root)
+    judge_asides(builder.root, {place: is_aside for place, text, is_aside in wrapper if text is None})
     return builder.root
 
 
-def judge_asides(page: Element) -> None:
+def judge_asides(page: Element, known: dict[int, bool]) -> None:
     """Decides which elements that may be asides are. Those around an article are not. Beside an article,
     as a list of comments is, all others are. Elsewhere asides never hold most of the text: neither one
-    of them, nor all together, as where a site builder calls each paragraph a widget."""
+    of them, nor all together, as where a site builder calls each paragraph a widget. What is ``known`` of an
+    element's place from other pages counts more, unless it stands around an article."""
     judged: list[tuple[Element, int, int, int, int]] = []
     written = articles = around = within = 0
     waiting: list[Element | str | tuple[Element, int, int]] = [page]
@@ -152,8 +176,9 @@ def judge_asides(page: Element) -> None:
     unsure = []
     for element, inside, held, outer, in_article in judged:
         is_beside = not in_article and articles > held + outer
-        element.is_aside = not held and (is_beside or 2 * inside <= written)
-        if element.is_aside and not is_beside:
+        settled = known.get(element.place)
+        element.is_aside = not held and (is_beside or 2 * inside <= written if settled is None else settled)
+        if element.is_aside and not is_beside and settled is None:
             unsure.append(element)
     if unsure:
         left = text_length(page)
@@ -164,15 +189,10 @@ def judge_asides(page: Element) -> None:
                 element.is_aside = True
 
 
-def inner_place(place: int, element: Element) -> int:
-    """The place in a block element: a checksum of its key and those of the block elements around it."""
-    return crc32(f"/{element.key}".encode(), place)
-
-
-def text_blocks(element: Element, place: int = 0) -> list[tuple[int, str]]:
-    """The texts under an element, which is at ``place``: one for each block, after the block's own place,
-    white space made single. Asides are left out."""
-    blocks, parts, places = [], [], [place]
+def text_blocks(element: Element, linked: bool = True) -> list[tuple[int, str]]:
+    """The texts under an element: one for each block, after the block's own place, white space made single.
+    Asides are left out, and links too unless ``linked``."""
+    blocks, parts, places = [], [], [element.place]
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -190,10 +210,10 @@ def text_blocks(element: Element, place: int = 0) -> list[tuple[int, str]]:
             parts.append(node)
         elif node.tag == "br":
             parts.append(" ")
-        elif not node.is_aside:
+        elif not node.is_aside and (linked or node.tag != "a"):
             if node.tag in BLOCKS:
                 end_block()
-                places.append(inner_place(places[-1], node))
+                places.append(node.place)
                 waiting.append(None)
             waiting.extend(reversed(node.children))
     end_block()
@@ -204,18 +224,23 @@ def text_length(element: Element) -> int:
     return sum(len(text) for _, text in text_blocks(element))
 
 
+#: Elements nested deeper than this are aligned as one, with all their texts.
+DEEPEST = 100
+
+
 @dataclass
 class Region:
     """Part of a template: neighbouring elements with the same key, taken as one. ``texts`` has the blocks
     that each aligned page has there itself, outside the regions below."""
 
-    key: str
+    element: Element
     texts: list[tuple[tuple[int, str], ...]]
     below: list[Region]
 
 
-def page_region(elements: list[Element], place: int = 0) -> Region:
-    """The region of neighbouring elements with the same key, with ``place`` in them."""
+def page_region(elements: list[Element], depth: int = 0) -> Region:
+    """The region of neighbouring elements with the same key."""
+    place = elements[0].place
     runs: list[list[Element]] = []
     own: list[tuple[int, str]] = []
     for element in elements:
@@ -224,21 +249,22 @@ def page_region(elements: list[Element], place: int = 0) -> Region:
             if isinstance(child, str) or child.tag not in BLOCKS:
                 inline.append(child)
             elif not child.is_aside:
-                own += text_blocks(Element("", "", children=inline), place)
+                own += text_blocks(Element("", "", place, children=inline))
                 inline = []
-                if runs and runs[-1][0].key == child.key:
+                if depth == DEEPEST:
+                    own += text_blocks(Element("", "", place, children=[child]))
+                elif runs and runs[-1][0].key == child.key:
                     runs[-1].append(child)
                 else:
                     runs.append([child])
-        own += text_blocks(Element("", "", children=inline), place)
-    below = [page_region(run, inner_place(place, run[0])) for run in runs]
-    return Region(elements[0].key, [tuple(own)], below)
+        own += text_blocks(Element("", "", place, children=inline))
+    return Region(elements[0], [tuple(own)], [page_region(run, depth + 1) for run in runs])
 
 
 def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]:
     """Simple tree matching: the largest number of pairs of equal key that keep parents and order, and
     these pairs."""
-    if a.key != b.key:
+    if a.element.key != b.element.key:
         return 0, []
     best: list[tuple[int, list]] = [(0, [])] * (len(b.below) + 1)
     for left in a.below:
@@ -253,34 +279,64 @@ def match_trees(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]
     return best[-1][0] + 1, [(a, b), *best[-1][1]]
 
 
-def learn_wrapper(pages: list[str]) -> list[tuple[int, str]]:
-    """The wrapper of a host's pages: the blocks that are template, each as its place and text.
+def different_pages(trees: list[Element]) -> list[Element]:
+    """``trees`` without copies: pages that share half or more of their text, links aside, with one before."""
+    kept: list[Element] = []
+    seen: list[set[tuple[int, str]]] = []
+    for tree in trees:
+        blocks = text_blocks(tree, linked=False)
+        written = sum(len(text) for _, text in blocks)
+        if all(2 * sum(len(b[1]) for b in blocks if b in other) < max(written, 1) for other in seen):
+            kept.append(tree)
+            seen.append(set(blocks))
+    return kept
+
 
-    A text is template only if at least four different pages were aligned and all have it in the same
-    place. If such text is a third of the pages or more, they may be copies of one article, and nothing
-    is taken as template.
+def learn_wrapper(pages: list[str]) -> list[Known]:
+    """The wrapper of a host's pages.
+
+    An element that may be an aside is one if it is on most of the pages that have it. A text is template if
+    all different pages have it in the same place, outside their articles. A heading is template only if what
+    it stands over is, too: "Ingredients" heads a text of its own in every recipe.
     """
     trees = [page_tree(html) for html in dict.fromkeys(pages)]
-    if len(trees) < 4:
-        return []
-    template, *others = [page_region([tree]) for tree in trees]
+    votes: dict[int, int] = {}
+    waiting: list[Element | str] = [*trees]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, Element):
+            if node.may_be_aside:
+                votes[node.place] = votes.get(node.place, 0) + (1 if node.is_aside else -1)
+            waiting += node.children
+    asides: list[Known] = [(place, None, balance > 0) for place, balance in votes.items() if balance]
+    different = different_pages([page_tree(html, asides) for html in dict.fromkeys(pages)])
+    if len(different) < 2:
+        return asides
+    template, *others = [page_region([tree]) for tree in different]
     for other in others:
         for ours, theirs in match_trees(template, other)[1]:
             ours.texts += theirs.texts
 
-    def repeated(region: Region) -> list[tuple[int, str]]:
-        same = len(region.texts) == len(trees) and len(set(region.texts)) == 1
-        return [*(region.texts[0] if same else ()), *(block for r in region.below for block in repeated(r))]
+    def repeated(region: Region) -> tuple[bool, list[Known]]:
+        """Whether all pages have the same texts in a region, and which of them are template."""
+        inner = [repeated(r) for r in region.below]
+        same = len(region.texts) == len(different) and len(set(region.texts)) == 1
+        constant = same and all(is_constant for is_constant, _ in inner)
+        if region.element.is_article:
+            return constant, []
+        headings = [r.element.tag in HEADINGS for r in region.below]
+        found = [k for (_, below), heading in zip(inner, headings) if constant or not heading for k in below]
+        return constant, [*((place, text, True) for place, text in (region.texts[0] if same else ())), *found]
 
-    found = repeated(template)
-    written = sum(map(text_length, trees))
-    return found if 3 * len(trees) * sum(len(text) for _, text in found) < written else []
+    return [*asides, *repeated(template)[1]]
 
 
-def main_text(html: str | None, template: Iterable[tuple[int, str]] = ()) -> str:
-    """The blocks of a page outside its asides, without those of the host's template, joined by blank lines."""
-    known = set(template)
-    return "\n\n".join(block[1] for block in text_blocks(page_tree(html)) if block not in known)
+def main_text(html: str | None, wrapper: Iterable[Known] = ()) -> str:
+    """The blocks of a page outside its asides, without those that the host's wrapper has as template, joined
+    by blank lines."""
+    known = list(wrapper)
+    template = {(place, text) for place, text, _ in known if text is not None}
+    return "\n\n".join(block[1] for block in text_blocks(page_tree(html, known)) if block not in template)
 
 
 #: Parts into which the pages of each host are dealt, since one host may have a large share of all pages.
@@ -292,7 +348,8 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
 
     Wrappers are learnt from at most ``sample`` pages of each host, drawn by a hash of the id, and every
     page is read whole. A page without a valid URL has no host and is read without a wrapper; a
-    missing page gives an empty text. A column of ``pages`` named ``text`` is replaced.
+    missing page gives an empty text. Repeated rows give the same text each. A column of ``pages`` named
+    ``text`` is replaced.
     """
     held = pages.drop(*[c for c in pages.columns if c.lower() == "text"])
     host = free_name(held, "_host")
@@ -311,11 +368,11 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learnt = [learn_wrapper(html.as_py()) for html in batch.column("pages")]
-            blocks = [[{"place": place, "text": text} for place, text in template] for template in learnt]
-            template = pa.array(blocks, pa.list_(pa.struct({"place": pa.int64(), "text": pa.string()})))
-            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "template": template})
+            known = [[dict(zip(("place", "text", "aside"), k)) for k in template] for template in learnt]
+            kind = pa.struct({"place": pa.int64(), "text": pa.string(), "aside": pa.bool_()})
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "template": pa.array(known, pa.list_(kind))})
 
-    wrappers = map_batches(drawn, learn, "host string, template array<struct<place: bigint, text: string>>")
+    wrappers = map_batches(drawn, learn, "host string, template array<struct<place: bigint, text: string, aside: boolean>>")
     wrapper = free_name(held, "_wrapper")
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
     known = wrappers.withColumn("part", parts).select(
@@ -329,7 +386,7 @@ def extract_pages(pages: DataFrame, sample: int = 8) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = ([(b["place"], b["text"]) for b in template.as_py() or ()] for template in batch.column(wrapper))
+            known = ([(k["place"], k["text"], k["aside"]) for k in template.as_py() or ()] for template in batch.column(wrapper))
             texts = pa.array([main_text(html.as_py(), t) for html, t in zip(batch.column("html"), known)], pa.string())
             yield pa.record_batch([*batch.select(columns).columns, texts], [*columns, "text"])
 

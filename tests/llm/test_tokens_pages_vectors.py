@@ -101,7 +101,9 @@ def page(number: int) -> str:
 
 
 def content(number: int) -> list[str]:
-    return [f"Title {number} & more", f"First boldly {number * 7919} told", f"Second <{'x' * number}> part", f"One {number}"]
+    # What every page says inside its article is part of the article.
+    own = [f"Title {number} & more", "Read by millions", f"First boldly {number * 7919} told", f"Second <{'x' * number}> part"]
+    return [*own, f"One {number}", "Two"]
 
 
 def test_pages_give_their_article(spark):
@@ -110,15 +112,14 @@ def test_pages_give_their_article(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     texts = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
     for i in range(1, 20):
-        blocks = texts[i].split("\n\n")
-        assert [b for b in blocks if b != "Two"] == content(i)
-    assert "Read by millions" in texts[20] and texts[20].split("\n\n")[2] == content(20)[1] and "Nice!" not in texts[21]
+        assert texts[i].split("\n\n") == content(i)
+    assert texts[20].split("\n\n") == content(20) and "Nice!" not in texts[21]
     assert (texts[22], texts[23], texts[24]) == ("", "", "bare < text")
     assert page_text.extract_pages(pages.limit(0)).count() == 0
 
 
 def host_texts(spark, bodies: list[str]) -> list[list[str]]:
-    """The blocks of text found in made-up pages of one host."""
+    """The blocks of text found in made-up pages of one host, between a menu and an end."""
     html = "<html><body><nav>Home</nav>{}<footer>End</footer></body></html>"
     rows = [(i, f"https://a.example/{i}", html.format(body)) for i, body in enumerate(bodies)]
     found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -177,6 +178,43 @@ def test_asides_never_make_up_most_of_a_page():
     assert page_text.main_text(f'{share}<div class="comments">{"Nice! " * 50}</div>') == "A text of some length."
 
 
+def test_menus_with_neutral_names_go(spark):
+    # Made-up pages whose markup says nothing: a menu, a slogan and an end around a text.
+    bodies = [
+        '<div class="x1"><a href="/">Start</a> <a href="/b">Books</a></div><div class="x2"><p>Read by millions</p></div>'
+        f'<div class="x3"><h1>Title {i}</h1><h2>Ingredients</h2><p>{i} eggs and {i * 7} spoons of sugar</p><h2>Method</h2>'
+        f'<p>Stir for {i + 3} minutes.</p></div><div class="x4"><h3>Contact</h3><p>Write to us</p></div>'
+        for i in range(9)
+    ]
+    want = [[f"Title {i}", "Ingredients", f"{i} eggs and {i * 7} spoons of sugar", "Method", f"Stir for {i + 3} minutes."] for i in range(9)]
+    assert host_texts(spark, bodies) == want
+    assert host_texts(spark, bodies[:2]) == want[:2]
+
+
+def test_other_pages_settle_what_an_element_is(spark):
+    # Made-up pages with a long box of changing adverts. On the last page it holds more than the short text.
+    bodies = [f"<p>{f'Text {i}. ' * (200 if i < 8 else 1)}</p><div class=\"promo\">{f'Buy {i}! ' * 20}</div>" for i in range(9)]
+    assert host_texts(spark, bodies) == [[f"Text {i}. ".strip() if i == 8 else (f"Text {i}. " * 200).strip()] for i in range(9)]
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<p>a</p><![foo[ x ]]><p>b</p>", "a\n\nb"),
+        ("<p>a</p><![if !IE]><p>b</p><![endif]>", "a\n\nb"),
+        ("<p>a</p><![CDATA[ x", "a"),
+        ("<p>a</p><!-- x <p>b", "a"),
+        ("<p>a</p><!-- x --><p>b</p><!doctype ><!x>", "a\n\nb"),
+        ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>end", "deep\n\nend"),
+        ("<p>&#0;&#x110000;&bogus; &lt;<<a<p", None),
+        ("</p></div><table><tr><td>1<td>2", "1\n\n2"),
+    ],
+)
+def test_odd_pages(spark, html, text):
+    found = page_text.main_text(html, page_text.learn_wrapper([html, html + " ", "<p>other</p>"]))
+    assert text is None or found == text
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
