@@ -9,6 +9,7 @@ that of every vector met. The vectors ranked best are then compared by their tru
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import mode
 
 import numpy as np
@@ -16,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.config import share_library
-from epipanel.llm.common import read_corpus_table
+from epipanel.llm.common import map_batches, read_corpus_table
 
 FOUND = "query_id long, vec_id long, distance double"
 
@@ -71,6 +71,27 @@ class PivotPostings:
         return self.length * (self.length + 1) - 2 * np.bincount(rows, saved, self.n)
 
 
+class Segment:
+    """Part of the vectors, in the order of their ids, with the inverted file that ranks them."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, length: int, reranked: float) -> None:
+        self.ids, self.vectors = ids, vectors
+        self.postings = PivotPostings(nearest_pivots(vectors, pivots, length), len(pivots))
+        self.reranked = reranked
+
+    def nearest(self, query: int, vector: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and distances of the ``k`` nearest vectors found for a query, but for its own id."""
+        count = len(self.ids)
+        size = min(count, max(k + 1, math.ceil(self.reranked * count)))
+        # Equal footrules go to the smaller id.
+        ranked = self.postings.footrule(order) * count + np.arange(count)
+        near = np.argpartition(ranked, size - 1)[:size]
+        near = near[self.ids[near] != query]
+        distance = np.sqrt(((self.vectors[near].astype(np.float64) - vector.astype(np.float64)) ** 2).sum(axis=1))
+        best = np.lexsort((self.ids[near], distance))[:k]
+        return self.ids[near][best], distance[best]
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -79,73 +100,82 @@ def nearest_neighbours(
     order_length: int = 48,
     reranked: float = 0.25,
     segment_rows: int = 65_536,
-    block_queries: int = 1024,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``query_id``, ``rank`` from 1, ``vec_id`` and
     the Euclidean ``distance``; ties go to the smaller ``vec_id``. Both inputs have a ``vec_id`` and an
     ``embedding``; a query never finds its own id.
 
-    Vectors are dealt by a hash of the id into segments, each with an inverted file of its own, and
-    queries into blocks that visit every segment; so copies of one vector spread evenly. In a segment
-    the share ``reranked`` of the vectors, and never fewer than ``10 * k``, is compared exactly. Vectors
-    that are not usable, or not as long as the pivots, take no part. A NULL id takes no part either.
+    Vectors are dealt by a hash of the id into segments, each with an inverted file of its own; so copies of
+    one vector spread evenly. A task reads a segment once, and the queries pass by it a batch at a time. In a
+    segment the share ``reranked`` of the vectors, and never fewer than ``k + 1``, is compared exactly. Vectors
+    that are not usable, or not as long as the pivots, take no part. A NULL id takes no part either. Repeated
+    rows are candidates of their own.
     """
     usable = vectors.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     points = choose_pivots(usable, pivots) if usable.take(1) else np.zeros((0, 0), dtype=np.float32)
     fits = F.size("embedding") == points.shape[1]
     n_segments = max(32, math.ceil(vectors.count() / segment_rows))
-    n_blocks = max(1, math.ceil(queries.count() / block_queries))
     length = min(order_length, len(points))
 
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
-        ids, held = _first_copies(*_matrix(index), k + 1)
-        query_ids, wanted = _matrix(asked)
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(ids) and len(query_ids):
-            postings = PivotPostings(nearest_pivots(held, points, length), len(points))
-            size = min(len(ids), max(10 * k, math.ceil(reranked * len(ids))))
-            for query, vector, order in zip(query_ids, wanted, nearest_pivots(wanted, points, length)):
-                # Rows are in the order of their ids, so equal footrules go to the smaller id.
-                ranked = postings.footrule(order) * len(ids) + np.arange(len(ids))
-                near = np.argpartition(ranked, size - 1)[:size]
-                near = near[ids[near] != query]
-                distance = np.sqrt(((held[near].astype(np.float64) - vector.astype(np.float64)) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], distance))[:k]
-                found.append((np.full(len(best), query), ids[near][best], distance[best]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "distance"), columns)))
-
+    def compare(segment: Segment, asked: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids, wanted = _matrix([asked])
+        found = [segment.nearest(*query, k) for query in zip(query_ids, wanted, nearest_pivots(wanted, points, length))]
+        sizes = [len(ids) for ids, _ in found]
+        columns = [np.repeat(query_ids, sizes), *(np.concatenate(c) for c in zip(*found))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "distance"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[pa.RecordBatch] = []
+        segment, current = None, -1
+        for number, is_query, part in runs(batches):
+            if number != current:
+                rows, segment, current = [], None, number
+            if not is_query:
+                rows.append(part)
+                continue
+            if rows:
+                segment = Segment(*_first_copies(*_matrix(rows), k + 1), points, length, reranked)
+                rows = []
+            if segment:
+                yield compare(segment, part)
+
+    columns = [F.col("vec_id").cast("long").alias("vec_id"), "embedding"]
     index = usable.where(fits).select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)).alias("segment"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-        F.col("vec_id").cast("long"),
-        "embedding",
+        F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)).alias("segment"), F.lit(False).alias("is_query"), *columns
     )
     asked = queries.where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull() & fits).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_segments - 1).cast("long"))).alias("segment"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"),
-        F.col("vec_id").cast("long"),
-        "embedding",
+        F.lit(True).alias("is_query"),
+        *columns,
     )
-    share_library(vectors.sparkSession)
-    found = index.groupBy("segment", "block").cogroup(asked.groupBy("segment", "block")).applyInArrow(search, FOUND)
+    dealt = index.unionByName(asked).repartition("segment").sortWithinPartitions("segment", "is_query")
+    found = map_batches(dealt, search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Sorted rows in parts of one segment and kind each, with the segment and whether they are queries."""
+    for batch in batches:
+        place = 2 * batch.column("segment").to_numpy() + batch.column("is_query").to_numpy(zero_copy_only=False)
+        starts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)]
+        for start, end in zip(starts, starts[1:]):
+            if end > start:
+                yield int(place[start] // 2), bool(place[start] % 2), batch.slice(start, end - start)
+
+
+def _matrix(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The ids, ascending, and the vectors as a matrix."""
+    rows = pa.Table.from_batches(batches)
     ids = rows.column("vec_id").to_numpy()
     flat = rows.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
     order = np.argsort(ids, kind="stable")
-    return ids[order], flat.reshape(len(ids), -1)[order] if len(ids) else np.zeros((0, 0), np.float32)
+    return ids[order], flat.reshape(len(ids), -1)[order]
 
 
 def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Leaves out rows that can't be among the nearest of any query, since ``count`` rows with the same
     vector and smaller ids come first. So a very common vector doesn't crowd out the others."""
-    if not len(ids):
-        return ids, vectors
     _, group = np.unique(vectors, axis=0, return_inverse=True)
     order = np.argsort(group.ravel(), kind="stable")
     sizes = np.bincount(group.ravel())
