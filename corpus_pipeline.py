@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.config import table_location
-from epipanel.llm.common import read_corpus_table
+from epipanel.llm.common import column, free_name, read_corpus_table
 from epipanel.llm.line_dedup import remove_repeated_passages
 from epipanel.llm.near_duplicates import drop_near_duplicates
 from epipanel.llm.packing import pack_documents
 from epipanel.llm.quality_rules import keep_good_documents
 from epipanel.llm.source_mixing import mix
 from epipanel.llm.tokens import tokenizer_path
+from epipanel.sources.writers import remove_folder
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,9 +29,12 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes passages that an earlier document has, and documents of which nothing is left."""
-    cut = remove_repeated_passages(docs).where(F.col("text") != "")
-    return cut.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
+    """Removes passages that an earlier document has, and documents of which at most a fifth is left: these are
+    near copies, and the rest of them would stand without its context."""
+    whole = free_name(docs, "_whole")
+    cut = remove_repeated_passages(docs.withColumn(whole, F.length("text")))
+    left = cut.where((F.col("text") != "") & (5 * F.length("text") > F.col(whole)))
+    return left.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else column(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,11 +63,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to the documents of a data folder and returns the packed pieces."""
+    """Applies all stages to the documents of a data folder and returns the packed pieces.
+
+    Every run writes to a folder of its own. What a stage wrote goes as soon as the next one has read it, so
+    only the pieces stay."""
     folder = f"{table_location(spark, 'corpus_pipeline', source=data_dir)}/{uuid.uuid4().hex}"
     docs = read_corpus_table(spark, data_dir, "documents")
+    done = None
     for number, (name, stage) in enumerate(STAGES, start=1):
         table = f"{folder}/{number}_{name.replace(' ', '_')}"
         stage(spark, docs, data_dir).write.parquet(table)
         docs = spark.read.parquet(table)
+        if done:
+            remove_folder(spark, done)
+        done = table
     return docs

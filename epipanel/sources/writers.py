@@ -48,3 +48,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the shared checkpoint folder and returns a DataFrame reading it back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder with all it holds. For folders that the same run made, and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
