@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import BLANK_RUN, free_name, let, read_corpus_table, words
+from epipanel.llm.common import BLANK_RUN, column, free_name, let, read_corpus_table, words
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -135,7 +135,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
         failed = failed.bitwiseOR(F.when(rule.fails(), F.lit(1 << bit)).otherwise(0).cast("long"))
     return (
         held.withColumn(measured, text_measurements(F.col("text")))
-        .select(*held.columns, *fields)
+        .select(*[column(c) for c in held.columns], *fields)
         .withColumn("failed_rules", failed)
     )
 
@@ -169,7 +169,7 @@ def rule_ablation(ledger: DataFrame, version: int) -> DataFrame:
 def keep_good_documents(docs: DataFrame, version: int = 2) -> DataFrame:
     """The documents that pass a policy version, with their own columns only."""
     failed = free_name(docs, "_passes")
-    judged = with_ledger(docs.withColumn(failed, F.struct(*[F.col(c) for c in docs.columns])))
+    judged = with_ledger(docs.withColumn(failed, F.struct(*[column(c) for c in docs.columns])))
     return judged.where(passes(version)).select(F.col(f"{failed}.*"))
 
 

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import free_name, read_corpus_table
+from epipanel.llm.common import column, free_name, read_corpus_table
 from epipanel.sources.writers import cut_lineage
 
 #: Bits of a document's place.
@@ -73,7 +73,7 @@ def assign_shards(docs: DataFrame, size: Column, limit: int) -> DataFrame:
         .withColumn(depth, F.coalesce(f"{depth}2", depth))
     )
     name = F.substring(F.lpad(F.bin(place), PLACE_BITS, "0"), F.lit(1), F.col(depth))
-    return joined.select(*held.columns, name.alias("shard"), F.coalesce(f"{filled}2", filled).alias("shard_bytes"))
+    return joined.select(*[column(c) for c in held.columns], name.alias("shard"), F.coalesce(f"{filled}2", filled).alias("shard_bytes"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

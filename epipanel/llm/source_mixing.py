@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.common import bucket_bits, free_name, read_corpus_table, running_total, word_count
+from epipanel.llm.common import bucket_bits, column, free_name, read_corpus_table, running_total, word_count
 from epipanel.sources.writers import cut_lineage
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -68,33 +68,29 @@ def plan_mixture(
     """
     added = {"size", "source_size", "target", "copies", "finish"}
     held = docs.drop(*[c for c in docs.columns if c.lower() in added])
-    place, bucket, queued, other = (free_name(held, c) for c in ("_place", "_bucket", "_queued", "_source"))
+    place, bucket, queued, other, at = (free_name(held, c) for c in ("_place", "_bucket", "_queued", "_source", "_at"))
     bits = bucket_bits(docs.count())
-    queue = (
-        held.withColumn("size", size.cast("long"))
-        .withColumn(place, F.xxhash64(F.lit(seed), "doc_id", F.col("text")))
-        .withColumn(bucket, F.shiftright(place, 64 - bits))
+    placed = held.withColumn(place, F.xxhash64(F.lit(seed), "doc_id", F.col("text")))
+    # The queues hold places and sizes alone. Texts join them once, when the plan is made.
+    sizes = cut_lineage(
+        placed.select("source", place, F.shiftright(place, 64 - bits).alias(bucket), size.cast("long").alias("size"))
     )
-    sizes = cut_lineage(queue.select("source", place, bucket, "size"))
     targets = source_targets(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats
     )
+    timed = cut_lineage(
+        running_total(sizes, "size", [place], bucket, ["source"], queued)
+        .join(targets.withColumnRenamed("source", other), F.col("source").eqNullSafe(F.col(other)))
+        .withColumn("finish", F.coalesce(F.try_divide(F.col(queued), F.col("target")), F.lit(0.0)))
+        .select(other, F.col(place).alias(at), "size", "source_size", "target", "finish")
+    )
     lap = F.coalesce(F.try_divide(F.col("source_size"), F.col("target")), F.lit(0.0))
-
-    def timed(documents: DataFrame) -> DataFrame:
-        return (
-            running_total(documents, "size", [place], bucket, ["source"], queued)
-            .join(targets.withColumnRenamed("source", other), F.col("source").eqNullSafe(F.col(other)))
-            .drop(other)
-            .withColumn("finish", F.coalesce(F.try_divide(F.col(queued), F.col("target")), F.lit(0.0)))
-        )
-
-    rounds = F.array(*[F.lit(k) for k in range(max_repeats)])
-    finishes = F.transform(rounds, lambda k: F.col("finish") + k * lap)
+    finishes = F.transform(F.array(*[F.lit(k) for k in range(max_repeats)]), lambda k: F.col("finish") + k * lap)
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    last = _last_finish(timed(sizes).select("size", F.explode(finishes).alias("at")), budget, 1 << bits)
-    copies = F.size(F.filter(finishes, lambda at: at <= F.lit(last)))
-    return timed(queue).withColumn("copies", copies).drop(place, bucket, queued)
+    last = _last_finish(timed.select("size", F.explode(finishes).alias("at")), budget, 1 << bits)
+    # Copies of a document have the same place, size and finish time.
+    plan = timed.dropDuplicates([other, at]).withColumn("copies", F.size(F.filter(finishes, lambda x: x <= F.lit(last))))
+    return placed.join(plan, F.col("source").eqNullSafe(F.col(other)) & (F.col(place) == F.col(at))).drop(place, other, at)
 
 
 def _last_finish(items: DataFrame, budget: float, buckets: int) -> float:
@@ -108,7 +104,7 @@ def mix(docs: DataFrame, **parameters) -> DataFrame:
     """The mixture itself: the documents taken, one row for each copy, in the order of their finish
     times, with the columns of ``docs``. Takes the parameters of ``plan_mixture``."""
     whole = free_name(docs, "_document")
-    held = docs.withColumn(whole, F.struct(*[F.col(c) for c in docs.columns]))
+    held = docs.withColumn(whole, F.struct(*[column(c) for c in docs.columns]))
     plan = plan_mixture(held, word_count(F.col("text")), **parameters)
     lap = F.coalesce(F.try_divide(F.col("source_size"), F.col("target")), F.lit(0.0))
     at = free_name(docs, "_at")
