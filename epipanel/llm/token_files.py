@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import json
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -61,15 +62,28 @@ class EliasFano:
         """Entry ``i``."""
         if not 0 <= i < self.n:
             raise IndexError(i)
-        at, skip = int(self.marks[i // self.MARK]), i % self.MARK
-        byte, size = at // 8, 64
+        return int(self.entries(i, i + 1)[0])
+
+    def entries(self, start: int, end: int) -> np.ndarray:
+        """The entries from ``start`` up to ``end``, read from the nearest mark on."""
+        end = min(end, self.n)
+        if start >= end:
+            return np.zeros(0, np.int64)
+        at, skip, wanted = int(self.marks[start // self.MARK]), start % self.MARK, end - start
+        byte, size = at // 8, 64 + wanted // 2
         while True:
             ones = np.flatnonzero(np.unpackbits(self.high[byte : byte + size], bitorder="little")) + 8 * byte
             ones = ones[ones >= at]
-            if len(ones) > skip:
+            if len(ones) >= skip + wanted:
                 break
             size *= 4
-        return self.base + ((int(ones[skip]) - i) << self.low_bits | self._low(i, i + 1)[0])
+        high = (ones[skip : skip + wanted] - np.arange(start, end)).astype(np.int64) << self.low_bits
+        return self.base + (high | np.array(self._low(start, end), dtype=np.int64))
+
+    def find(self, value: int) -> range:
+        """The places of the entries equal to ``value``."""
+        places = range(self.n)
+        return range(bisect_left(places, value, key=self.select), bisect_right(places, value, key=self.select))
 
     def _low(self, start: int, end: int) -> list[int]:
         if not self.low_bits:
@@ -80,12 +94,6 @@ class EliasFano:
         weights = np.uint64(1) << np.arange(self.low_bits, dtype=np.uint64)
         return (bits.reshape(-1, self.low_bits) * weights).sum(axis=1, dtype=np.uint64).tolist()
 
-    def decode(self) -> np.ndarray:
-        """All entries."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.n]
-        high = (ones - np.arange(self.n)).astype(np.int64) << self.low_bits
-        return self.base + (high | np.array(self._low(0, self.n), dtype=np.int64))
-
     def write(self, out: Any) -> None:
         head = {"base": self.base, "n": self.n, "low_bits": self.low_bits}
         parts = {"low": self.low, "high": self.high, "marks": self.marks}
@@ -170,20 +178,45 @@ def read_token_files(
             with store.open_input_stream(f"{path}.bounds") as source:
                 held = io.BytesIO(source.read())
             head = json.loads(held.readline())
-            bounds, doc_ids = EliasFano.read(held).decode(), EliasFano.read(held).decode().tolist()
-            doc_ids = [None] * head["without_id"] + doc_ids
+            bounds, doc_ids = EliasFano.read(held), EliasFano.read(held)
+            without_id = head["without_id"]
             with store.open_input_file(f"{path}.ids") as source:
-                for first in range(0, len(doc_ids), 1000):
-                    edges = bounds[first : first + 1001]
+                for first in range(0, without_id + doc_ids.n, 1000):
+                    edges = bounds.entries(first, first + 1001)
+                    known = doc_ids.entries(max(0, first - without_id), max(0, first + 1000 - without_id)).tolist()
+                    names = [None] * (len(edges) - 1 - len(known)) + known
                     source.seek(int(edges[0]) * head["id_bytes"])
                     ids = np.frombuffer(source.read(int(edges[-1] - edges[0]) * head["id_bytes"]), f"<u{head['id_bytes']}")
                     parts = np.split(ids, edges[1:-1] - edges[0])
-                    rows = zip(doc_ids[first : first + 1000], (edges[:-1] + row["before"]).tolist(), map(len, parts), *zip(*map(summary, parts)))
+                    rows = zip(names, (edges[:-1] + row["before"]).tolist(), map(len, parts), *zip(*map(summary, parts)))
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], schema=types)
 
     return map_batches(shards.repartition(max(1, manifest.count())), read, schema)
 
 
+def read_documents(manifest: DataFrame, wanted: list[int]) -> DataFrame:
+    """The ``ids`` of single documents, by ``doc_id``. Finds them by their boundaries alone, without reading
+    or expanding the rest of a shard. A document that is not there gives no row, a repeated one several."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place in (place.as_py() for batch in batches for place in batch.column("path")):
+            store, path = open_store(place)
+            with store.open_input_stream(f"{path}.bounds") as source:
+                held = io.BytesIO(source.read())
+            head = json.loads(held.readline())
+            bounds, doc_ids = EliasFano.read(held), EliasFano.read(held)
+            width = head["id_bytes"]
+            with store.open_input_file(f"{path}.ids") as source:
+                for doc_id in wanted:
+                    for row in doc_ids.find(doc_id):
+                        start, end = (bounds.select(head["without_id"] + row + i) for i in (0, 1))
+                        source.seek(start * width)
+                        ids = np.frombuffer(source.read((end - start) * width), f"<u{width}")
+                        yield pa.RecordBatch.from_pydict({"doc_id": [doc_id], "ids": pa.array([ids.astype(np.int64)])})
+
+    return map_batches(manifest.select("path"), read, "doc_id long, ids array<long>")
+
+
 ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "double": pa.float64()}
 
 

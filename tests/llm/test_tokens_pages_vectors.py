@@ -76,6 +76,10 @@ def test_token_files_round_trip(docs, encoded, tmp_path):
     assert all(r.ids == encoded[r.doc_id] for r in rows[1:])
     ends = np.cumsum([0, *[r.n_tokens for r in rows]])
     assert [r.start for r in rows] == ends[:-1].tolist()
+    single = token_files.read_documents(manifest, [6, 99, 3, 0]).collect()
+    assert sorted((r.doc_id, np.array(r.ids, "<u4").tobytes()) for r in single) == sorted(
+        (r.doc_id, r.ids) for r in rows if r.doc_id in (0, 3, 6)
+    )
     nothing = token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), tokenizer_path())
     assert token_files.read_token_files(nothing).count() == 0
 
@@ -83,7 +87,9 @@ def test_token_files_round_trip(docs, encoded, tmp_path):
 @pytest.mark.parametrize("values", [[], [5], [-3, -3, 0, 1 << 40], np.cumsum(np.arange(3000) % 50 * 9).tolist()])
 def test_boundary_code_selects_and_decodes(values):
     code = token_files.EliasFano.encode(np.array(values, dtype=np.int64))
-    assert code.decode().tolist() == values
+    assert code.entries(0, len(values)).tolist() == values
+    assert all(code.entries(i, i + 300).tolist() == values[i : i + 300] for i in range(0, len(values), 97))
+    assert all(list(code.find(v)) == [i for i, x in enumerate(values) if x == v] for v in [*values[::501], -1, 6])
     assert [code.select(i) for i in range(len(values))] == values
     if len(values) > 1000:
         stored = code.low.nbytes + code.high.nbytes + code.marks.nbytes
