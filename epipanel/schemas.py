@@ -58,6 +58,8 @@ MOBILITY_REPORTS = T.StructType(
     ]
 )
 
+POPULATIONS = T.StructType([T.StructField("location", T.StringType()), T.StructField("population", T.LongType())])
+
 # Typed mobility rows, as the ingestion jobs write them.
 MOBILITY_TYPED = T.StructType(
     [
@@ -86,4 +88,5 @@ RAW_TABLES = {
     "case_reports": CASE_REPORTS,
     "response_measures": RESPONSE_MEASURES,
     "mobility_reports": MOBILITY_REPORTS,
+    "populations": POPULATIONS,
 }
