@@ -52,7 +52,9 @@ def run_sql(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("case_reports", "response_measures", "mobility_reports", "populations"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        # Some tests build folders with the tables they need only.
+        if os.path.exists(f"{data_dir}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
 
