@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel import streaming
-from epipanel.plans import audits, cases, comparisons, country_days, curves, forecasts, histories, ingest, mandates, mobility, outbreaks, policies
+from epipanel.plans import audits, cases, comparisons, controls, country_days, curves, forecasts, histories, ingest, mandates, mobility, outbreaks, policies
 
 # Session settings the jobs are written for: adaptive execution (partition coalescing, skew-join
 # splitting, runtime broadcast from measured sizes) and UTC calendar days.
@@ -34,7 +34,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _jobs() -> dict[str, Job]:
-    modules = [cases, outbreaks, mandates, mobility, audits, ingest, policies, histories, forecasts, country_days, comparisons, curves]
+    modules = [cases, outbreaks, mandates, mobility, audits, ingest, policies, histories, forecasts, country_days, comparisons, controls, curves]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

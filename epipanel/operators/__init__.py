@@ -11,6 +11,7 @@ from epipanel.operators.intervals import (
     typed_intervals,
 )
 from epipanel.operators.merge import insert_new, upsert_latest
+from epipanel.operators.nearest import nearest_in_group
 from epipanel.operators.ranking import rows_at_max, top_k
 from epipanel.operators.relational import (
     exclude,
@@ -46,6 +47,7 @@ __all__ = [
     "join_within",
     "latest_per_key",
     "merge_overlaps",
+    "nearest_in_group",
     "nest_key",
     "restrict_to",
     "rows_at_max",
