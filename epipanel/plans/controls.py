@@ -84,9 +84,10 @@ def against_controls(panel: DataFrame, mandates: DataFrame) -> DataFrame:
     ``mandates`` has one ``start`` for each ``location`` with a mandate. A control had no mandate by the end of
     the last week compared. Countries for which there is none are left out.
     """
-    starts = mandates.join(panel.select("location").distinct(), "location", "left_semi").select("start").distinct()
     growths = cut_lineage(
-        weekly_growth(panel, starts).join(mandates.withColumnRenamed("start", "own_start"), "location", "left")
+        weekly_growth(panel, mandates.select("start").distinct()).join(
+            mandates.withColumnRenamed("start", "own_start"), "location", "left"
+        )
     )
     last_day = F.date_add("start", 7 * WEEKS_AFTER[-1] - 1)
     named = [F.col("location").alias("name"), F.col("before").alias("place")]
