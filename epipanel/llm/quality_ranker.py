@@ -2,8 +2,9 @@
 
 The Bradley-Terry model gives each document a worth such that the difference of two tells how likely
 one is preferred to the other. Here a worth is a weighted sum of text features, so the weights follow
-from logistic loss on feature differences of pairs of a good and a poor document. Scores rank
-documents; a quantile of the scores of labelled documents then divides them.
+from logistic loss on feature differences of pairs of a good and a poor document. Features are a few
+shares that tell of a text's shape, and how often it uses each word, words being dealt to buckets. Scores
+rank documents; a quantile of the scores of labelled documents then divides them.
 """
 
 from __future__ import annotations
@@ -11,25 +12,40 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from epipanel.llm.common import let, read_corpus_table
+from epipanel.config import share_library
+from epipanel.llm.common import let, read_corpus_table, words
 from epipanel.llm.quality_rules import text_measurements
 
 #: The score at which a document counts as good.
 PASS_SCORE = 0.3
+#: Words are dealt to so many buckets by hash, each with a weight of its own.
+BUCKETS = 256
+#: The share of a bucket's words counts so many times, since it is small next to the other features.
+WORD_SCALE = 3.0
+#: Pairs are compared so many at a time, which bounds the memory for their differences.
+PAIRS_AT_ONCE = 10_000
 
 
 class Ranker(NamedTuple):
-    """Weights of the features, and the worth ``cut`` that gets the score ``PASS_SCORE``."""
+    """Weights of the features (those of ``text_shape``, then those of the word buckets), and the worth ``cut``
+    that gets the score ``PASS_SCORE``."""
 
     weights: list[float]
     cut: float
 
 
-def text_features(text: Column) -> Column:
-    """What a text's score is made of, as an array of shares between 0 and 1. Empty texts have zeros."""
+def word_buckets(text: Column) -> Column:
+    """The bucket of each word of a text, whatever its case."""
+    return F.transform(words(F.lower(text)), lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int"))
+
+
+def text_shape(text: Column) -> Column:
+    """What tells of a text's shape, as an array of shares between 0 and 1. Empty texts have zeros."""
 
     def shares(m: Column) -> Column:
         def share(part: Column, whole: Column) -> Column:
@@ -59,12 +75,16 @@ def fit_ranker(features: np.ndarray, good: np.ndarray, pairs: int = 100_000, pen
     if good.all() or not good.any():
         return Ranker([0.0] * features.shape[1], -0.8473 if good.all() else 1.0)
     rng = np.random.default_rng(seed)
-    difference = features[rng.choice(np.flatnonzero(good), pairs)] - features[rng.choice(np.flatnonzero(~good), pairs)]
+    better, worse = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
     weights = np.zeros(features.shape[1])
     for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        gradient = penalty * weights - difference.T @ wrong / pairs
-        curvature = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs + penalty * np.eye(len(weights))
+        gradient, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for at in range(0, pairs, PAIRS_AT_ONCE):
+            part = slice(at, at + PAIRS_AT_ONCE)
+            difference = features[better[part]] - features[worse[part]]
+            wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
+            gradient = gradient - difference.T @ wrong / pairs
+            curvature += (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs
         step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-8:
@@ -73,23 +93,46 @@ def fit_ranker(features: np.ndarray, good: np.ndarray, pairs: int = 100_000, pen
     return Ranker(weights.tolist(), float(cut))
 
 
+@F.pandas_udf(T.BinaryType())
+def bucket_shares(buckets: pd.Series) -> pd.Series:
+    """The scaled share of each bucket among a text's words, packed as 4-byte numbers."""
+
+    def packed(row: np.ndarray) -> bytes:
+        return (WORD_SCALE * np.bincount(row, minlength=BUCKETS) / max(len(row), 1)).astype("<f4").tobytes()
+
+    return buckets.map(packed)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and ``good`` flags of at most ``limit`` labelled documents, drawn by a hash of the id.
     ``limit`` bounds what reaches the driver and what is sent to each task."""
+    share_library(docs.sparkSession)
     chosen = labels.where(F.col("good").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     rows = (
-        docs.join(F.broadcast(chosen), "doc_id").select(text_features(F.col("text")).alias("features"), "good").toPandas()
+        docs.join(F.broadcast(chosen), "doc_id")
+        .select(text_shape(F.col("text")).alias("shape"), bucket_shares(word_buckets(F.col("text"))).alias("wording"), "good")
+        .toPandas()
     )
     if rows.empty:
-        return np.zeros((0, 5)), np.zeros(0, dtype=bool)
-    return np.stack(rows["features"].to_numpy()), rows["good"].to_numpy(dtype=bool)
+        return np.zeros((0, 5 + BUCKETS)), np.zeros(0, dtype=bool)
+    wording = np.stack([np.frombuffer(packed, dtype="<f4") for packed in rows["wording"]])
+    return np.hstack([np.stack(rows["shape"].to_numpy()), wording]), rows["good"].to_numpy(dtype=bool)
 
 
 def quality_score(text: Column, ranker: Ranker) -> Column:
     """The score of a text between 0 and 1, ``PASS_SCORE`` at the ranker's cut."""
-    weighted = F.zip_with(text_features(text), F.array(*[F.lit(w) for w in ranker.weights]), lambda x, w: x * w)
-    worth = F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
-    return 1 / (1 + F.exp(F.lit(ranker.cut - np.log(PASS_SCORE / (1 - PASS_SCORE))) - worth))
+    n_shape = len(ranker.weights) - BUCKETS
+    by_bucket = F.lit(ranker.weights[n_shape:])
+
+    def total(parts: Column) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda sum_, x: sum_ + x)
+
+    shape = total(F.zip_with(text_shape(text), F.lit(ranker.weights[:n_shape]), lambda x, w: x * w))
+    wording = let(
+        word_buckets(text),
+        lambda buckets: WORD_SCALE * total(F.transform(buckets, lambda b: F.get(by_bucket, b))) / F.greatest(F.size(buckets), F.lit(1)),
+    )
+    return 1 / (1 + F.exp(F.lit(ranker.cut - np.log(PASS_SCORE / (1 - PASS_SCORE))) - shape - wording))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -224,3 +226,29 @@ def test_ranker_tells_good_from_poor_documents_it_has_not_seen(spark):
     assert all((r.score >= quality_ranker.PASS_SCORE) == r.good for r in scored if r.good is not None)
     unlabelled = quality_ranker.score_documents(docs, labels.limit(0)).collect()
     assert len({r.score for r in unlabelled}) == 1
+
+
+def test_ranker_learns_words_where_shape_tells_nothing(spark):
+    # Made-up documents: words of the same form throughout, a third of them from one of two lists.
+    chance = random.Random(5)
+
+    def text(own):
+        return " ".join(f"{chance.choice(own if chance.random() < 0.3 else 'klmnopqrst')}{chance.choice('aeiou')}rd" for _ in range(120))
+
+    rows = [(i, text("abcde" if i % 3 else "fghij"), i % 3 > 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    scored = quality_ranker.score_documents(docs, docs.where("doc_id % 2 = 0").select("doc_id", "good")).where("doc_id % 2 = 1").collect()
+    assert np.mean([(r.score >= quality_ranker.PASS_SCORE) == r.good for r in scored]) > 0.95
+
+
+def test_scores_equal_a_plain_computation(spark):
+    chance = np.random.default_rng(4)
+    weights = chance.normal(size=5 + quality_ranker.BUCKETS).tolist()
+    docs = spark.createDataFrame([(text,) for text in TEXTS], "text string")
+    rows = docs.select(
+        "text", quality_ranker.text_shape(F.col("text")).alias("shape"), quality_ranker.quality_score(F.col("text"), quality_ranker.Ranker(weights, 0.5)).alias("score")
+    ).collect()
+    for row in rows:
+        found = [xxhash.xxh64_intdigest(word.encode(), seed=42) % quality_ranker.BUCKETS for word in WORD.findall((row.text or "").lower())]
+        worth = np.dot(row.shape, weights[:5]) + quality_ranker.WORD_SCALE * sum(weights[5 + b] for b in found) / max(len(found), 1)
+        assert row.score == pytest.approx(1 / (1 + np.exp(0.5 - np.log(0.3 / 0.7) - worth)))
