@@ -61,8 +61,12 @@ def weekly_growth(panel: DataFrame, starts: DataFrame) -> DataFrame:
     days = starts.select("start", offset).select(
         "start", F.date_add("start", F.col("offset")).alias("date"), (F.floor(F.col("offset") / 7) + 1).alias("week")
     )
+    # With each location in one task, a task sums up a few locations for all starts, not all locations. There is at
+    # most one start a day, so the days are few.
     levels = (
-        panel.join(days, "date")
+        panel.select("location", "date", "new_cases")
+        .repartition("location")
+        .join(F.broadcast(days), "date")
         .groupBy("location", "start")
         .agg(*[F.avg(F.when(F.col("week") == week, F.col("new_cases"))).alias(f"level{week}") for week in weeks])
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -68,3 +69,11 @@ def test_a_control_has_no_mandate_yet(spark):
     assert matched([("treated", start), ("soon", day20), ("later", day20)]) == [("treated", start, "never", 0.0, 0.0, 0.0)]
     assert matched([("treated", start), *[(name, start) for name in levels if name != "treated"]]) == []
     assert matched([]) == []
+
+
+def test_a_location_is_summed_up_in_one_task(spark):
+    panel = spark.createDataFrame([("A", dt.date(2020, 6, 1), 1.0)], "location string, date date, new_cases double")
+    starts = spark.createDataFrame([(dt.date(2020, 6, 1),)], "start date")
+    plan = controls.weekly_growth(panel, starts)._jdf.queryExecution().executedPlan().toString()
+    # Else every task would hold sums of all locations for all starts.
+    assert re.findall(r"hashpartitioning\((\w+)#\d+(?:, (\w+)#\d+)?", plan) == [("location", "")]
