@@ -364,11 +364,12 @@ def cases_under_measure(
     under overlapping intervals): ``n_days`` and ``new_cases``.
 
     Intervals are merged per (country, measure) into disjoint islands and expanded to days, so the
-    join with the panel is an equi join on (country, day).
+    join with the panel is an equi join on (country, day). Spark takes the days to be as few as the
+    islands, and would send them all through the driver to every machine; a merge join shuffles them.
     """
     intervals = measure_intervals(spark, data_dir, open_end)
     islands = merge_overlaps(intervals, ["country", "response_measure"], "date_start", "date_end")
-    days = expand_intervals(islands, "date_start", "date_end", "date").select("country", "response_measure", "date")
+    days = expand_intervals(islands, "date_start", "date_end", "date").select("country", "response_measure", "date").hint("merge")
     panel = load_panel(spark, data_dir).select(F.col("location").alias("country"), "date", "new_cases")
     return (
         days.join(panel, ["country", "date"])
@@ -580,7 +581,7 @@ def measure_overlap_days(
     """
     intervals = measure_intervals(spark, data_dir, open_end).where(F.col("response_measure").isin(first, second))
     islands = merge_overlaps(intervals, ["country", "response_measure"], "date_start", "date_end")
-    days = expand_intervals(islands, "date_start", "date_end", "date")
+    days = expand_intervals(islands, "date_start", "date_end", "date").hint("merge")
     firsts = days.where(F.col("response_measure") == first).select("country", "date")
     seconds = days.where(F.col("response_measure") == second).select("country", "date")
     both = firsts.join(seconds, ["country", "date"])

@@ -393,7 +393,7 @@ def mobility_under_mask_mandate(
     islands = merge_overlaps(typed_intervals(raw, open_end=open_end), ["country"], "date_start", "date_end")
     mandate_days = expand_intervals(islands, "date_start", "date_end", "date").select(
         F.col("country").alias("country_region"), "date", F.lit(True).alias("_in_force")
-    )
+    ).hint("merge")
     national = load_mobility(spark, data_dir).where(F.col("level") == 0)
     flagged = national.join(mandate_days, ["country_region", "date"], "left")
     return flagged.groupBy("country_region", F.coalesce("_in_force", F.lit(False)).alias("mandated")).agg(

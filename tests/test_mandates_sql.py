@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.plans import mandates
+from epipanel.plans import mandates, mobility
+from epipanel.schemas import RAW_TABLES
 from tests.conftest import assert_same_rows, run_sql
 
 PAIRS = [
@@ -74,3 +75,15 @@ def test_interval_join_and_unwind_match_sql(spark, request, sample, job, sql):
 def test_interval_join_plans_as_a_hash_join(spark, small_dir):
     plan = mandates.cases_per_measure_interval(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [mandates.cases_under_measure, mandates.measure_overlap_days, mobility.mobility_under_mask_mandate],
+    ids=lambda job: job.__name__,
+)
+def test_days_of_intervals_never_pass_the_driver(spark, tmp_path, job):
+    for name, schema in RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
