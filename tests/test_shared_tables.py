@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from glob import glob
+
 import pytest
 
 from epipanel import config
 from epipanel.llm import token_files
+from epipanel.plans import country_days, histories, ingest, mandates, outbreaks, policies
+from epipanel.schemas import CASE_REPORTS, RAW_TABLES
+from epipanel.sources.growing_table import GrowingTable, append_batches
 
 
 @pytest.fixture
@@ -25,6 +30,31 @@ def test_token_files_are_shared(spark, on_cluster, tmp_path, monkeypatch):
     assert folders[0].startswith(f"{on_cluster}/token_files/")
 
 
+def load_files(spark, folder):
+    spark.createDataFrame([], CASE_REPORTS).write.csv(f"{folder}/delivery")
+    return histories.load_case_report_files(spark, f"{folder}/delivery")
+
+
+def grow_table(spark, folder):
+    place = config.table_location(spark, "growing", source=folder)
+    return append_batches(GrowingTable(spark, place, CASE_REPORTS), [ingest.case_report_table(spark, folder)] * 2)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        mandates.build_mandate_calendar,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_write_shared_tables(spark, on_cluster, tmp_path, job):
+    for name, schema in RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = set(glob(f"{on_cluster}/*/*"))
+    assert job(spark, str(tmp_path)).collect() == []
+    assert set(glob(f"{on_cluster}/*/*")) > before
+
+
 def test_a_named_warehouse_is_kept(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://head:7077")
     monkeypatch.setattr(spark.conf, "get", {"spark.epipanel.warehouse": "/shared/spark-warehouse"}.get)
