@@ -44,6 +44,7 @@ def grow_table(spark, folder):
     "job",
     [
         mandates.build_mandate_calendar,
+        country_days.build_country_day_table,
     ],
     ids=lambda job: job.__name__,
 )
