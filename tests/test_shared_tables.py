@@ -46,6 +46,7 @@ def grow_table(spark, folder):
         mandates.build_mandate_calendar,
         country_days.build_country_day_table,
         grow_table,
+        histories.build_revision_history,
     ],
     ids=lambda job: job.__name__,
 )
