@@ -47,6 +47,7 @@ def grow_table(spark, folder):
         country_days.build_country_day_table,
         grow_table,
         histories.build_revision_history,
+        mandates.stage_mask_mandates,
     ],
     ids=lambda job: job.__name__,
 )
