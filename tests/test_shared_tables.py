@@ -48,6 +48,7 @@ def grow_table(spark, folder):
         grow_table,
         histories.build_revision_history,
         mandates.stage_mask_mandates,
+        outbreaks.enrich_cases,
     ],
     ids=lambda job: job.__name__,
 )
