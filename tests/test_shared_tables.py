@@ -49,6 +49,7 @@ def grow_table(spark, folder):
         histories.build_revision_history,
         mandates.stage_mask_mandates,
         outbreaks.enrich_cases,
+        country_days.fill_missing_mobility,
     ],
     ids=lambda job: job.__name__,
 )
