@@ -50,6 +50,7 @@ def grow_table(spark, folder):
         mandates.stage_mask_mandates,
         outbreaks.enrich_cases,
         country_days.fill_missing_mobility,
+        country_days.export_country_documents,
     ],
     ids=lambda job: job.__name__,
 )
