@@ -51,6 +51,7 @@ def grow_table(spark, folder):
         outbreaks.enrich_cases,
         country_days.fill_missing_mobility,
         country_days.export_country_documents,
+        outbreaks.stage_flattening_runs,
     ],
     ids=lambda job: job.__name__,
 )
