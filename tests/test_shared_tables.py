@@ -52,6 +52,7 @@ def grow_table(spark, folder):
         country_days.fill_missing_mobility,
         country_days.export_country_documents,
         outbreaks.stage_flattening_runs,
+        ingest.ingest_mobility_reports,
     ],
     ids=lambda job: job.__name__,
 )
