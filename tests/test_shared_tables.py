@@ -53,6 +53,7 @@ def grow_table(spark, folder):
         country_days.export_country_documents,
         outbreaks.stage_flattening_runs,
         ingest.ingest_mobility_reports,
+        ingest.ingest_response_measures,
     ],
     ids=lambda job: job.__name__,
 )
