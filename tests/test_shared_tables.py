@@ -54,6 +54,7 @@ def grow_table(spark, folder):
         outbreaks.stage_flattening_runs,
         ingest.ingest_mobility_reports,
         ingest.ingest_response_measures,
+        ingest.ingest_case_reports,
     ],
     ids=lambda job: job.__name__,
 )
