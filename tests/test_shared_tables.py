@@ -55,6 +55,7 @@ def grow_table(spark, folder):
         ingest.ingest_mobility_reports,
         ingest.ingest_response_measures,
         ingest.ingest_case_reports,
+        load_files,
     ],
     ids=lambda job: job.__name__,
 )
