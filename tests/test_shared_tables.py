@@ -56,6 +56,7 @@ def grow_table(spark, folder):
         ingest.ingest_response_measures,
         ingest.ingest_case_reports,
         load_files,
+        ingest.merge_case_revisions,
     ],
     ids=lambda job: job.__name__,
 )
