@@ -57,6 +57,7 @@ def grow_table(spark, folder):
         ingest.ingest_case_reports,
         load_files,
         ingest.merge_case_revisions,
+        policies.resolve_measure_countries,
     ],
     ids=lambda job: job.__name__,
 )
