@@ -73,3 +73,10 @@ def test_a_named_warehouse_is_kept(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://head:7077")
     monkeypatch.setattr(spark.conf, "get", {"spark.epipanel.warehouse": "/shared/spark-warehouse"}.get)
     assert config.warehouse_root(spark) == "/shared/spark-warehouse"
+
+
+def test_executors_on_the_same_machine_share_tables_too(spark, on_cluster, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,4,10240]")
+    assert config.warehouse_root(spark) == on_cluster
+    monkeypatch.setattr(spark.sparkContext, "master", "local[4]")
+    assert config.warehouse_root(spark) == spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
